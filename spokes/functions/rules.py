@@ -13,3 +13,12 @@ def violations(rules: list[tuple[str, Column]]) -> Column:
     """
     return F.concat_ws(",", *[F.when(~F.coalesce(test, F.lit(False)), F.lit(name))
                               for name, test in rules])
+
+
+def ratio(numerator: Column, denominator: Column) -> Column:
+    """numerator / denominator as double; NULL when either is NULL or the divisor is 0.
+
+    Both sides are converted to double first: dividing two wide decimals would cut
+    the quotient to a handful of decimal places.
+    """
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))

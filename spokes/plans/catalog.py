@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokes.functions.rules import violations
+from spokes.functions.rules import ratio, violations
 from spokes.functions.text import blank_to_null, first_upper_rest_lower
 from spokes.operators.components import min_label_components, star_edges
 from spokes.operators.dedupe import first_per_key
@@ -70,7 +70,7 @@ def margin_frame(deduped: DataFrame) -> DataFrame:
     margin = F.col("list_price") - F.col("standard_cost")
     return deduped.select(
         *PRODUCT_COLUMNS, margin.alias("margin"),
-        F.try_divide(margin, F.col("list_price")).cast("double").alias("margin_ratio"))
+        ratio(margin, F.col("list_price")).alias("margin_ratio"))
 
 
 def catalog_rules(df: DataFrame):
@@ -88,7 +88,7 @@ def catalog_rules(df: DataFrame):
 
 def exact_avg(col: str):
     """Exact decimal sum divided by the count of non-NULL values, as double."""
-    return F.try_divide(F.sum(col), F.count(col)).cast("double")
+    return ratio(F.sum(col), F.count(col))
 
 
 def load_clean(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokes.operators.lineage import materialize
+
 from spokes.operators.joins import lookup_join
 
 
@@ -31,8 +33,8 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"),
                                                          F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    both = materialize(both)
+    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct())
     for _ in range(max_rounds):
         offered = lookup_join(both, labels.withColumnRenamed("node", "dst"), ["dst"], how="inner")
         proposed = (labels.union(offered.select(F.col("src").alias("node"), "label"))
@@ -41,7 +43,7 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         parent = proposed.select(F.col("node").alias("label"), F.col("label").alias("__up"))
         jumped = (lookup_join(proposed, parent, ["label"], how="left")
                   .select("node", F.least("label", F.coalesce("__up", "label")).alias("label")))
-        jumped = jumped.checkpoint()
+        jumped = materialize(jumped)
         changed = (jumped.join(labels.withColumnRenamed("label", "__old"), "node")
                    .where(F.col("label") != F.col("__old")).limit(1).count())
         labels = jumped

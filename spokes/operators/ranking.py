@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokes.operators.lineage import materialize
+
 from spokes.operators.joins import broadcast_if_small
 
 
@@ -39,10 +41,9 @@ def global_position(df: DataFrame, order_by: list[Column], name: str = "position
     The sorted, numbered rows are checkpointed so that the per-task counts and the
     numbering come from one and the same execution.
     """
-    numbered = (df.orderBy(*order_by)
-                .withColumn("__pid", F.spark_partition_id())
-                .withColumn("__mid", F.monotonically_increasing_id())
-                .checkpoint())
+    numbered = materialize(df.orderBy(*order_by)
+                           .withColumn("__pid", F.spark_partition_id())
+                           .withColumn("__mid", F.monotonically_increasing_id()))
     per_task = numbered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"),
                                              F.min("__mid").alias("__first"))
     # One row per task of the sort: the window below runs over that many rows only.

@@ -14,6 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokes.operators.lineage import materialize
+
 from spokes.functions.casting import cast_failure, strict_bigint, strict_money
 from spokes.functions.csvline import split_fields, strip_bom, strip_trailing_cr
 from spokes.functions.rules import ratio, violations
@@ -238,7 +240,7 @@ def rebuild_price_history(spark: SparkSession, history_path: str, loaded: DataFr
     fresh = price_history_frame(affected_rows)
     stored = spark.read.schema(fresh.schema).parquet(history_path)
     kept = lookup_join(stored, touched, PRODUCT_KEY, how="left_anti", null_safe=True)
-    merged = kept.unionByName(fresh).checkpoint()
+    merged = materialize(kept.unionByName(fresh))
     sinks.replace_table(merged, history_path)
     return spark.read.schema(fresh.schema).parquet(history_path)
 

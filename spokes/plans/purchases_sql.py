@@ -217,3 +217,30 @@ FROM facts WHERE brand = 'Ubrine & Sons, Ltd.'
   AND purchase_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
 GROUP BY ALL
 """
+
+_BASKETS = f"""{_FACTS}
+, b AS (SELECT DISTINCT customer_id, purchase_date, product_id FROM facts
+        WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND product_id <> 0)
+, s AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1)
+"""
+
+CO_PURCHASED_PRODUCT_PAIRS_SQL = f"""{_BASKETS}
+, p AS (SELECT x.product_id AS a, y.product_id AS b2, count(*) AS baskets
+        FROM b x JOIN b y USING (customer_id, purchase_date)
+        WHERE x.product_id < y.product_id GROUP BY 1, 2 HAVING count(*) >= 3)
+SELECT a AS product_a, b2 AS product_b, baskets, baskets::DOUBLE / n AS confidence
+FROM p JOIN s ON s.product_id = p.a
+"""
+
+FREQUENT_PRODUCT_SETS_SQL = f"""{_BASKETS}
+SELECT [product_id] AS items, 1 AS size, n AS baskets FROM s WHERE n >= 5
+UNION ALL
+SELECT [x.product_id, y.product_id], 2, count(*)
+FROM b x JOIN b y USING (customer_id, purchase_date)
+WHERE x.product_id < y.product_id GROUP BY x.product_id, y.product_id HAVING count(*) >= 5
+UNION ALL
+SELECT [x.product_id, y.product_id, z.product_id], 3, count(*)
+FROM b x JOIN b y USING (customer_id, purchase_date) JOIN b z USING (customer_id, purchase_date)
+WHERE x.product_id < y.product_id AND y.product_id < z.product_id
+GROUP BY x.product_id, y.product_id, z.product_id HAVING count(*) >= 5
+"""

@@ -47,20 +47,25 @@ def build_session(master: str = "local[*]", app: str = "spokes", shuffle_partiti
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+
+    When nothing is configured and Spark runs in local mode (one machine), a fresh
+    local folder is used; on a cluster a missing setting is an error, because a
+    machine-local folder is not visible to the executors.
+    """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="spokes-ckpt-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Use the configured checkpoint folder; create a local one only when none is set."""
-    sc = spark.sparkContext
-    if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="spokes-ckpt-"))
     return checkpoint_root(spark)
 
 

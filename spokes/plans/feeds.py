@@ -40,20 +40,22 @@ PRODUCT_KEY = ["product_id", "brand", "product_line", "product_class", "product_
 
 # ---------------------------------------------------------------- building blocks
 
+def header_ok(line) -> F.Column:
+    """True when a header line is exactly the seven catalog columns in order."""
+    fields = split_fields(strip_bom(strip_trailing_cr(line)))
+    return fields == F.array(*[F.lit(c) for c in HEADER])
+
+
 def header_flags(lines: DataFrame) -> DataFrame:
     """(feed_file, received_at, header_ok) for every delivery with a line 1."""
     first = lines.where(F.col("line_no") == 1)
-    fields = split_fields(strip_bom(strip_trailing_cr(F.col("line"))))
-    ok = fields == F.array(*[F.lit(c) for c in HEADER])
-    return first.groupBy(*DELIVERY).agg(F.min(ok).alias("header_ok"))
+    return first.groupBy(*DELIVERY).agg(F.min(header_ok(F.col("line"))).alias("header_ok"))
 
 
-def parsed_frame(lines: DataFrame) -> DataFrame:
-    """One row per data line: status and the seven field texts (or the raw line)."""
-    data = lines.where(F.col("line_no") > 1).select(
-        *LINE_KEY, strip_trailing_cr(F.col("line")).alias("__text"))
-    flagged = lookup_join(data, header_flags(lines), DELIVERY, how="left")
-    fields = split_fields(F.col("__text"))
+def classify_lines(flagged: DataFrame) -> DataFrame:
+    """Status and field texts of data lines that carry their delivery's ``header_ok``."""
+    text = strip_trailing_cr(F.col("line"))
+    fields = split_fields(text)
     status = (F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("bad_header"))
               .when(F.size(fields) != len(HEADER), F.lit("field_count"))
               .otherwise(F.lit("ok")))
@@ -62,7 +64,13 @@ def parsed_frame(lines: DataFrame) -> DataFrame:
     return with_status.select(
         *LINE_KEY, "status",
         *[F.when(ok, F.col("__fields")[i]).alias(c) for i, c in enumerate(HEADER)],
-        F.when(~ok, F.col("__text")).alias("raw_line"))
+        F.when(~ok, text).alias("raw_line"))
+
+
+def parsed_frame(lines: DataFrame) -> DataFrame:
+    """One row per data line: status and the seven field texts (or the raw line)."""
+    data = lines.where(F.col("line_no") > 1).select(*LINE_KEY, "line")
+    return classify_lines(lookup_join(data, header_flags(lines), DELIVERY, how="left"))
 
 
 def typed_frame(parsed: DataFrame) -> DataFrame:

@@ -77,3 +77,30 @@ def output_dir(spark: SparkSession, sf_dir: str, job: str) -> str:
     tag = os.path.basename(os.path.normpath(sf_dir)) or "tables"
     digest = hashlib.sha1(os.path.abspath(sf_dir).encode()).hexdigest()[:8]
     return f"{checkpoint_root(spark)}/spokes-output/{tag}-{digest}/{job}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per context).
+
+    Jobs that run Python on executors (grouped-map state, pandas functions) pickle
+    functions by reference, so the executors need the package itself.  It is zipped
+    on the driver and distributed with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="spokes-code-"), "spokes.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spokes.operators.lineage import materialize
 
-from spokes.operators.joins import lookup_join
+from spokes.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join, row_count_at_most
 
 
 def star_edges(memberships: DataFrame, group_cols: list[str], node: str) -> DataFrame:
@@ -26,27 +26,36 @@ def star_edges(memberships: DataFrame, group_cols: list[str], node: str) -> Data
             .select(F.col(node).alias("src"), F.col("__center").alias("dst")).distinct())
 
 
-def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64,
+                         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """(node, component) where component is the smallest node reachable from node.
 
-    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).
+    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).  The
+    label table has one row per node; it is broadcast to each round's joins only when
+    a count shows it fits, otherwise the rounds use shuffle joins.
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"),
                                                          F.col("src").alias("dst"))).distinct()
     both = materialize(both)
     labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct())
+    small = row_count_at_most(labels, max_broadcast_rows)
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     for _ in range(max_rounds):
-        offered = lookup_join(both, labels.withColumnRenamed("node", "dst"), ["dst"], how="inner")
+        offered = both.join(side(labels.withColumnRenamed("node", "dst")), "dst")
         proposed = (labels.union(offered.select(F.col("src").alias("node"), "label"))
                     .groupBy("node").agg(F.min("label").alias("label")))
-        # Pointer jumping: adopt the label of one's label when it is smaller.
-        parent = proposed.select(F.col("node").alias("label"), F.col("label").alias("__up"))
-        jumped = (lookup_join(proposed, parent, ["label"], how="left")
-                  .select("node", F.least("label", F.coalesce("__up", "label")).alias("label")))
-        jumped = materialize(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "__old"), "node")
+        # Pointer jumping, twice: adopt the label of one's label when it is smaller.
+        for _ in range(2):
+            parent = proposed.select(F.col("node").alias("label"), F.col("label").alias("__up"))
+            proposed = (proposed.join(side(parent), "label", "left")
+                        .select("node", F.least("label", F.coalesce("__up", "label")).alias("label")))
+        proposed = materialize(proposed)
+        changed = (proposed.join(side(labels.withColumnRenamed("label", "__old")), "node")
                    .where(F.col("label") != F.col("__old")).limit(1).count())
-        labels = jumped
+        labels = proposed
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")

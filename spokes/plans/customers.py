@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokes.functions.time import days_between, month_start, utc_date
 from spokes.operators.joins import lookup_join
+from spokes.operators.lineage import materialize
 from spokes.operators.ranking import global_position, top_rows
 from spokes.plans.purchases import load_facts
 
@@ -54,9 +55,10 @@ def customer_rfm_scores(spark: SparkSession, sf_dir: str,
     Positions come from distributed sorts (``global_position``), never from a window
     over all customers in one task.
     """
-    summary = summary_frame(customer_facts(spark, sf_dir)).select(
+    # Read by three orderings: written once instead of recomputed for each.
+    summary = materialize(summary_frame(customer_facts(spark, sf_dir)).select(
         "customer_id", F.datediff(F.lit(as_of), utc_date(F.col("last_purchased_at")))
-        .cast("int").alias("recency_days"), "purchases", "spend")
+        .cast("int").alias("recency_days"), "purchases", "spend"))
     n = summary.count()
 
     def score(df: DataFrame, order, name: str) -> DataFrame:

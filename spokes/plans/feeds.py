@@ -54,17 +54,19 @@ def header_flags(lines: DataFrame) -> DataFrame:
 
 def classify_lines(flagged: DataFrame) -> DataFrame:
     """Status and field texts of data lines that carry their delivery's ``header_ok``."""
-    text = strip_trailing_cr(F.col("line"))
-    fields = split_fields(text)
+    split = flagged.select(*LINE_KEY, "header_ok", strip_trailing_cr(F.col("line")).alias("__text"))
+    # The split runs inside a one-element explode: filters written later on field values
+    # are not pushed below it, so the regex split runs once per line, not once per use.
+    split = split.select("*", F.explode(F.array(split_fields(F.col("__text")))).alias("__fields"))
     status = (F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("bad_header"))
-              .when(F.size(fields) != len(HEADER), F.lit("field_count"))
+              .when(F.size("__fields") != len(HEADER), F.lit("field_count"))
               .otherwise(F.lit("ok")))
-    with_status = flagged.withColumn("status", status).withColumn("__fields", fields)
+    with_status = split.withColumn("status", status)
     ok = F.col("status") == "ok"
     return with_status.select(
         *LINE_KEY, "status",
         *[F.when(ok, F.col("__fields")[i]).alias(c) for i, c in enumerate(HEADER)],
-        F.when(~ok, text).alias("raw_line"))
+        F.when(~ok, F.col("__text")).alias("raw_line"))
 
 
 def parsed_frame(lines: DataFrame) -> DataFrame:

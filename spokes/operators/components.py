@@ -1,10 +1,15 @@
-"""Connected components of ids that share a group (for example an identical description).
+"""Connected components of a graph given as a table of links.
 
-Rather than linking every pair of ids in a group, each id is linked to the smallest id
-of its group (a star), so a group of m ids gives m edges, not m*m.  Labels then
-propagate by min-label exchange with pointer jumping (each id also takes its label's
-label), which converges in a few rounds for chains.  Each round is checkpointed, so
-lineage stays short and a lost executor recomputes at most one round.
+Members of a group are linked to the group's smallest member (a star), so a group of m
+members gives m links, not m*m.  Components are found by contraction: in each round
+every node picks, from itself and its neighbours, the one that comes first in a random
+order, and the links are redrawn between the picked nodes.  Links inside a picked
+neighbourhood vanish, so the link table shrinks by a constant factor per round whatever
+the shape of the graph, and the work ends when no link is left.  Afterwards the picks
+are followed back to the original nodes.
+
+Each round writes its picks and its remaining links to the shared checkpoint folder, so
+a lost executor costs part of one round.
 """
 
 from __future__ import annotations
@@ -12,50 +17,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokes.operators.joins import lookup_join
 from spokes.operators.lineage import materialize
 
-from spokes.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join, row_count_at_most
-
 
 def star_edges(memberships: DataFrame, group_cols: list[str], node: str) -> DataFrame:
-    """Edges (node, center) linking each member to the smallest node of its group."""
+    """Links (src, dst) from each member of a group to the group's smallest member."""
     centers = memberships.groupBy(*group_cols).agg(F.min(node).alias("__center"))
     linked = lookup_join(memberships.select(*group_cols, node), centers, group_cols,
                          how="inner", null_safe=True)
     return (linked.where(F.col(node) != F.col("__center"))
-            .select(F.col(node).alias("src"), F.col("__center").alias("dst")).distinct())
+            .select(F.col(node).alias("src"), F.col("__center").alias("dst")))
+
+
+def _pick_neighbours(links: DataFrame, turn: int) -> DataFrame:
+    """(node, pick): the first of the node and its neighbours in this turn's random order."""
+    def placed(column: str):
+        return F.struct(F.xxhash64(F.lit(turn), F.col(column)).alias("place"), F.col(column).alias("id"))
+
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("src").alias("node"), placed("dst").alias("other")),
+        F.struct(F.col("dst").alias("node"), placed("src").alias("other")))).alias("e")).select("e.*")
+    first = ends.groupBy("node").agg(F.min("other").alias("other"))
+    return first.select("node", F.least("other", placed("node"))["id"].alias("pick"))
 
 
-def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64,
-                         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """(node, component) where component is the smallest node reachable from node.
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (src, dst; undirected).
 
-    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).  The
-    label table has one row per node; it is broadcast to each round's joins only when
-    a count shows it fits, otherwise the rounds use shuffle joins.
+    ``component`` is the smallest node reachable.  Nodes without a link to another node
+    are not returned.  Links with a NULL end are ignored.
     """
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"),
-                                                         F.col("src").alias("dst"))).distinct()
-    both = materialize(both)
-    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct())
-    small = row_count_at_most(labels, max_broadcast_rows)
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    for _ in range(max_rounds):
-        offered = both.join(side(labels.withColumnRenamed("node", "dst")), "dst")
-        proposed = (labels.union(offered.select(F.col("src").alias("node"), "label"))
-                    .groupBy("node").agg(F.min("label").alias("label")))
-        # Pointer jumping, twice: adopt the label of one's label when it is smaller.
-        for _ in range(2):
-            parent = proposed.select(F.col("node").alias("label"), F.col("label").alias("__up"))
-            proposed = (proposed.join(side(parent), "label", "left")
-                        .select("node", F.least("label", F.coalesce("__up", "label")).alias("label")))
-        proposed = materialize(proposed)
-        changed = (proposed.join(side(labels.withColumnRenamed("label", "__old")), "node")
-                   .where(F.col("label") != F.col("__old")).limit(1).count())
-        labels = proposed
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    links = materialize(links.where(F.col("src") != F.col("dst")).select("src", "dst"))
+    rounds: list[DataFrame] = []
+    while not links.isEmpty():
+        picks = materialize(_pick_neighbours(links, len(rounds)))
+        src = picks.select(F.col("node").alias("src"), F.col("pick").alias("a"))
+        dst = picks.select(F.col("node").alias("dst"), F.col("pick").alias("b"))
+        moved = links.join(src, "src").join(dst, "dst").where("a != b")
+        links = materialize(moved.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+                            .distinct())
+        rounds.append(picks)
+    if not rounds:
+        return links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    found = rounds.pop()
+    while rounds:
+        later = found.select(F.col("node").alias("pick"), F.col("pick").alias("last"))
+        found = (rounds.pop().join(later, "pick", "left")
+                 .select("node", F.coalesce("last", "pick").alias("pick")))
+    found = materialize(found)
+    smallest = found.groupBy("pick").agg(F.min("node").alias("component"))
+    return found.join(smallest, "pick").select("node", "component")

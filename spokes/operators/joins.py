@@ -1,95 +1,27 @@
-"""Joins that stay fast when one side is small or when a few keys are hot.
+"""Join a table to a lookup table on named keys, keeping one set of key columns.
 
-``lookup_join`` joins a large fact table to a lookup table on keys:
-
-* When the lookup side has at most ``max_broadcast_rows`` rows (counted, so the
-  bound is checked rather than assumed), it is broadcast and the fact side is never
-  shuffled.
-* Otherwise both sides are shuffled on the keys.  Keys holding more than
-  ``hot_key_rows`` fact rows (found with one partially aggregated count) are salted:
-  their fact rows are spread over ``salt_buckets`` sub-keys by a hash of the row, and
-  the matching lookup rows are copied once per sub-key.  The result is exact; no
-  single task receives a hot key's rows.  AQE's skew-join splitting stays on as a
-  second line of defence.
+How the join runs is left to adaptive execution: it broadcasts a side whose measured
+size is below ``spark.sql.autoBroadcastJoinThreshold`` and splits skewed partitions of
+a shuffled join, so a hot key does not land in one task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-DEFAULT_HOT_KEY_ROWS = 5_000_000
-DEFAULT_SALT_BUCKETS = 64
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (stops counting past the limit)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint on ``df`` only when a count shows it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
-def _key_condition(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool,
-                   right_prefix: str) -> Column:
-    conds = []
-    for k in keys:
-        lc, rc = left[k], right[right_prefix + k]
-        conds.append(lc.eqNullSafe(rc) if null_safe else lc == rc)
-    return reduce(lambda a, b: a & b, conds)
+from pyspark.sql import DataFrame
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
-                null_safe: bool = False,
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-                salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
-    """Join ``fact`` to ``lookup`` on ``keys`` (lookup columns other than keys are added).
+                null_safe: bool = False) -> DataFrame:
+    """Join ``fact`` to ``lookup`` on ``keys``, adding the lookup's other columns.
 
-    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.  The output keeps the fact
-    side's key columns.  ``null_safe`` makes NULL keys equal to each other.
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.  ``null_safe`` makes NULL
+    keys equal to each other.
     """
     prefix = "__r_"
-    renamed = lookup.select(*[F.col(c).alias(prefix + c) if c in keys else F.col(c)
-                              for c in lookup.columns])
-    payload = [c for c in lookup.columns if c not in keys]
-
-    if row_count_at_most(lookup, max_broadcast_rows):
-        right = F.broadcast(renamed)
-        joined = fact.join(right, _key_condition(fact, right, keys, null_safe, prefix), how)
-        if how in ("left_semi", "left_anti"):
-            return joined
-        return joined.select(*fact.columns, *payload)
-
-    # Large lookup side: find hot keys with a map-side combined count, then salt them.
-    hot = (fact.groupBy(*keys).count().where(F.col("count") > hot_key_rows)
-           .select(*[F.col(k).alias("__h_" + k) for k in keys]).withColumn("__hot", F.lit(True)))
-    # At most (fact rows / hot_key_rows) keys can be hot, so this side is bounded.
-    hot = F.broadcast(hot)
-
-    def flag(df: DataFrame, cols_prefix: str) -> DataFrame:
-        cond = reduce(lambda a, b: a & b,
-                      [df[cols_prefix + k].eqNullSafe(hot["__h_" + k]) for k in keys])
-        return df.join(hot, cond, "left").drop(*["__h_" + k for k in keys])
-
-    spread = F.xxhash64(*[F.col(c) for c in fact.columns])
-    fact_salted = (flag(fact, "")
-                   .withColumn("__salt", F.when(F.col("__hot"), F.pmod(spread, F.lit(salt_buckets)))
-                               .otherwise(F.lit(0)).cast("int"))
-                   .drop("__hot"))
-    lookup_salted = (flag(renamed, prefix)
-                     .withColumn("__rsalt", F.explode(
-                         F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                         .otherwise(F.array(F.lit(0)))))
-                     .drop("__hot"))
-    cond = (_key_condition(fact_salted, lookup_salted, keys, null_safe, prefix)
-            & (fact_salted["__salt"] == lookup_salted["__rsalt"]))
-    joined = fact_salted.join(lookup_salted, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return joined.drop("__salt")
-    return joined.select(*fact.columns, *payload)
+    right = lookup.withColumnsRenamed({k: prefix + k for k in keys})
+    conditions = [fact[k].eqNullSafe(right[prefix + k]) if null_safe else fact[k] == right[prefix + k]
+                  for k in keys]
+    joined = fact.join(right, reduce(lambda a, b: a & b, conditions), how)
+    return joined.drop(*[prefix + k for k in keys])

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from spokes.operators.lineage import materialize
 
-from spokes.operators.joins import broadcast_if_small
-
 
 def top_rows(df: DataFrame, order_by: list[Column], k: int, position: str = "position") -> DataFrame:
     """The first ``k`` rows in the total order ``order_by``, numbered 1..k."""
@@ -50,7 +48,6 @@ def global_position(df: DataFrame, order_by: list[Column], name: str = "position
     offsets = per_task.withColumn(
         "__before", F.coalesce(F.sum("__n").over(
             Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    offsets = broadcast_if_small(offsets.select("__pid", "__first", "__before"), 1_000_000)
-    out = numbered.join(offsets, "__pid")
+    out = numbered.join(offsets.select("__pid", "__first", "__before"), "__pid")
     return (out.withColumn(name, (F.col("__before") + F.col("__mid") - F.col("__first") + 1))
             .drop("__pid", "__mid", "__first", "__before"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokes.operators.joins import broadcast_if_small
+from spokes.operators.lineage import materialize
 
 TWO_53 = float(1 << 53)
 
@@ -25,15 +25,17 @@ def uniform_key(seed: int, row_id: Column) -> Column:
 
 def stratified_sample(df: DataFrame, stratum: str, row_id: str, sizes: DataFrame,
                       seed: int, buckets: int = 256) -> DataFrame:
-    """Draw ``k`` rows per stratum; ``sizes`` has (stratum, n, k) with k <= n."""
-    keyed = df.withColumn("__u", uniform_key(seed, F.col(row_id)))
+    """Draw ``k`` rows per stratum; ``sizes`` has (stratum, n, k) with k <= n.
+
+    The draw works on the ids and strata alone, written once; whole rows are read only
+    for the drawn ids.
+    """
+    keyed = materialize(df.select(row_id, stratum, uniform_key(seed, F.col(row_id)).alias("__u")))
     sizes = sizes.withColumn(
         "__hi", F.least(F.lit(1.0), (F.col("k") + 10 * F.sqrt("k") + 20) / F.col("n")))
     widen = 1.0
     while True:
-        limits = broadcast_if_small(
-            sizes.select(stratum, "k", (F.least(F.lit(1.0), F.col("__hi") * widen)).alias("__hi")),
-            1_000_000)
+        limits = sizes.select(stratum, "k", (F.least(F.lit(1.0), F.col("__hi") * widen)).alias("__hi"))
         cand = keyed.join(limits, stratum).where(F.col("__u") < F.col("__hi"))
         short = (cand.groupBy(stratum).agg(F.count(F.lit(1)).alias("__c"), F.first("k").alias("k"))
                  .where(F.col("__c") < F.col("k")))
@@ -48,8 +50,7 @@ def stratified_sample(df: DataFrame, stratum: str, row_id: str, sizes: DataFrame
     before = hist.withColumn("__before", F.coalesce(F.sum("__nb").over(
         Window.partitionBy(stratum).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)))
-    cand = cand.join(broadcast_if_small(before.drop("__nb"), 1_000_000), [stratum, "__b"])
+    cand = cand.join(before.drop("__nb"), [stratum, "__b"])
     within = Window.partitionBy(stratum, "__b").orderBy("__u", row_id)
     ranked = cand.withColumn("__rank", F.col("__before") + F.row_number().over(within))
-    return ranked.where(F.col("__rank") <= F.col("k")).drop("__u", "__hi", "__b", "__before",
-                                                            "__rank", "k")
+    return df.join(ranked.where(F.col("__rank") <= F.col("k")).select(row_id), row_id, "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spokes.functions.time import month_start, utc_date
 from spokes.operators.itemsets import frequent_pairs, frequent_triples, item_support
 from spokes.operators.joins import lookup_join
+from spokes.operators.lineage import materialize
 from spokes.operators.sampling import stratified_sample
 from spokes.plans.purchases import load_facts, load_settled
 
@@ -51,8 +52,8 @@ def sample_purchases_by_month(spark: SparkSession, sf_dir: str, fraction: float
         "month", month_start(utc_date(F.col("purchased_at"))))
     # round half up in exact decimal arithmetic
     exact = F.floor(F.col("n") * F.lit(Decimal(str(fraction))) + F.lit(Decimal("0.5")))
-    sizes = settled.groupBy("month").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "k", F.greatest(F.lit(1), exact).cast("bigint"))
+    sizes = materialize(settled.groupBy("month").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "k", F.greatest(F.lit(1), exact).cast("bigint")))
     drawn = stratified_sample(settled, "month", "purchase_id", sizes, seed)
     return drawn.select("month", "purchase_id", "product_id", "customer_id", "purchased_at",
                         "received_at", "online_order", "order_status", "quantity", "unit_price",
@@ -67,7 +68,7 @@ def baskets_frame(facts: DataFrame) -> DataFrame:
 
 
 def co_purchased_product_pairs(spark: SparkSession, sf_dir: str, min_baskets: int = 3) -> DataFrame:
-    baskets = baskets_frame(load_facts(spark, sf_dir))
+    baskets = materialize(baskets_frame(load_facts(spark, sf_dir)))
     singles = item_support(baskets)
     pairs, _ = frequent_pairs(baskets, BASKET_KEY, min_baskets,
                               singles.where(F.col("baskets") >= min_baskets))
@@ -78,9 +79,10 @@ def co_purchased_product_pairs(spark: SparkSession, sf_dir: str, min_baskets: in
 
 
 def frequent_product_sets(spark: SparkSession, sf_dir: str, min_baskets: int = 5) -> DataFrame:
-    baskets = baskets_frame(load_facts(spark, sf_dir))
+    baskets = materialize(baskets_frame(load_facts(spark, sf_dir)))
     singles = item_support(baskets).where(F.col("baskets") >= min_baskets)
     pairs, pairs_in_baskets = frequent_pairs(baskets, BASKET_KEY, min_baskets, singles)
+    pairs = materialize(pairs)
     triples = frequent_triples(pairs_in_baskets, pairs, BASKET_KEY, min_baskets)
     one = singles.select(F.array("item").alias("items"), F.lit(1).alias("size"), "baskets")
     two = pairs.select(F.array("a", "b").alias("items"), F.lit(2).alias("size"), "baskets")

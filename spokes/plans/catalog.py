@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from spokes.functions.rules import ratio, violations
 from spokes.functions.text import blank_to_null, first_upper_rest_lower
-from spokes.operators.components import min_label_components, star_edges
+from spokes.operators.components import connected_components, star_edges
 from spokes.operators.dedupe import first_per_key
 from spokes.operators.joins import lookup_join
+from spokes.operators.lineage import materialize
 from spokes.operators.ranking import top_per_group, top_rows
 from spokes.sources import tables
 from spokes.sources.tables import ATTRIBUTE_COLUMNS, PRODUCT_COLUMNS
@@ -40,7 +41,8 @@ def alias_map(aliases: DataFrame) -> DataFrame:
 def canonical_brand(df: DataFrame, aliases: DataFrame, col: str = "brand") -> DataFrame:
     """Replace ``col`` (already trimmed) by its canonical brand when an alias matches."""
     keyed = df.withColumn("alias_key", F.col(col))
-    joined = lookup_join(keyed, alias_map(aliases), ["alias_key"], how="left")
+    # The alias list is kept by hand (some dozens of spellings) and does not grow with the catalog.
+    joined = lookup_join(keyed, F.broadcast(alias_map(aliases)), ["alias_key"], how="left")
     return (joined.withColumn(col, F.coalesce("canonical_brand", F.col(col)))
             .drop("alias_key", "canonical_brand"))
 
@@ -184,8 +186,9 @@ def alias_id_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     real = load_clean(spark, sf_dir).where(
         F.col("product_id").isNotNull() & (F.col("product_id") != 0))
     nodes = real.select(F.col("product_id").alias("node")).distinct()
-    edges = star_edges(real, ATTRIBUTE_COLUMNS, "product_id")
-    comp = min_label_components(nodes, edges)
+    linked = connected_components(star_edges(real, ATTRIBUTE_COLUMNS, "product_id"))
+    comp = materialize(lookup_join(nodes, linked, ["node"])
+                       .select("node", F.coalesce("component", "node").alias("component")))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return (lookup_join(comp, sizes, ["component"], how="inner")
             .select(F.col("node").alias("product_id"), F.col("component").alias("component_id"),

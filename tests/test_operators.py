@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from spokes.operators.components import connected_components
 from spokes.operators.joins import lookup_join
 from spokes.operators.ranking import global_position
 from spokes.plans import analytics, catalog, learning, purchases
@@ -41,16 +42,35 @@ def test_components_match_union_find(spark, odd):
     assert got == expected
 
 
-def test_salted_join_equals_plain_join(spark):
+def test_components_of_a_long_chain_and_a_large_group(spark):
+    # Invented graph: a chain of 100,000 shuffled ids, a star of 30,000 and a loop.
+    n = 100_000
+    chain = spark.range(n - 1).select((F.col("id") * 77_773 % n).alias("src"), ((F.col("id") + 1) * 77_773 % n).alias("dst"))
+    star = spark.range(1, 30_000).select((F.col("id") + 200_000).alias("src"), F.lit(200_000).cast("long").alias("dst"))
+    loop = spark.createDataFrame([(500_000, 500_000), (None, 3)], "src long, dst long")
+    got = connected_components(chain.union(star).union(loop))
+    counts = {r.component: (r.n, r.distinct) for r in got.groupBy("component").agg(
+        F.count("*").alias("n"), F.count_distinct("node").alias("distinct")).collect()}
+    assert counts == {0: (n, n), 200_000: (30_000, 30_000)}
+
+
+def test_lookup_join_with_a_hot_key(spark):
     # Invented rows: key 1 is hot.
     fact = spark.createDataFrame([(i, 1 if i % 3 else i % 7) for i in range(3000)], "id long, k long")
     dim = spark.createDataFrame([(k, f"v{k}") for k in range(5)], "k long, v string")
-    salted = lookup_join(fact, dim, ["k"], how="left", max_broadcast_rows=2, hot_key_rows=100,
-                         salt_buckets=8)
-    plain = fact.join(dim, "k", "left").select("id", "k", "v")
-    assert sorted(salted.collect()) == sorted(plain.collect())
-    anti = lookup_join(fact, dim, ["k"], how="left_anti", max_broadcast_rows=2, hot_key_rows=100)
-    assert anti.count() == fact.join(dim, "k", "left_anti").count()
+    names = {k: f"v{k}" for k in range(5)}
+    rows = [(r.id, r.k) for r in fact.collect()]
+    got = lookup_join(fact, dim.hint("merge"), ["k"], how="left")
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == [(i, k, names.get(k)) for i, k in rows]
+    missing = lookup_join(fact, dim.hint("merge"), ["k"], how="left_anti")
+    assert missing.count() == sum(k not in names for _, k in rows)
+
+
+def test_lookup_join_matches_null_keys_only_when_asked(spark):
+    left = spark.createDataFrame([(1, None), (2, "a")], "id long, k string")
+    right = spark.createDataFrame([(None, 5), ("a", 6)], "k string, v long")
+    assert sorted(map(tuple, lookup_join(left, right, ["k"], null_safe=True).collect())) == [(1, None, 5), (2, "a", 6)]
+    assert lookup_join(left, right, ["k"], how="inner").count() == 1
 
 
 def test_global_position_is_a_permutation_in_order(spark):

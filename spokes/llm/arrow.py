@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import _parse_datatype_string
 
 from spokes.session import ship_package
 
@@ -18,8 +21,7 @@ def map_columns(df: DataFrame, compute: Callable[[dict[str, list]], dict[str, li
     the order of ``schema``.
     """
     ship_package(df.sparkSession)
-    types = df.sparkSession.createDataFrame([], schema).schema
-    from pyspark.sql.pandas.types import to_arrow_schema
+    types = _parse_datatype_string(schema)
     target = to_arrow_schema(types)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,3 +32,14 @@ def map_columns(df: DataFrame, compute: Callable[[dict[str, list]], dict[str, li
                 yield pa.RecordBatch.from_arrays(arrays, schema=target)
 
     return df.mapInArrow(run, types)
+
+
+def text_column(column: Column, compute: Callable[[list], list], kind: str) -> Column:
+    """``compute`` applied to the values of a column, batch by batch, as a new column of type ``kind``."""
+    arrow_type = to_arrow_type(_parse_datatype_string(kind))
+
+    @F.arrow_udf(kind)
+    def run(values: pa.Array) -> pa.Array:
+        return pa.array(compute(values.to_pylist()), arrow_type)
+
+    return run(column)

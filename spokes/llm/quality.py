@@ -26,6 +26,8 @@ SAMPLE_DOCS, WEIGHTS = 3000, 1 << 11
 GOOD, BAD, NONE = 2, 0, 1
 MARKS = np.isin(np.arange(256), list(b"#$%&*<>@[\\]^_`{|}~+="))
 LETTERS = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
+#: Bad, missing and good votes taken as seen beforehand, for good and for bad texts: they decide in very small tables.
+EXPECTED = ((0.2, 1.8, 7.0), (1.0, 0.5, 0.5))
 RUN = re.compile(r"([#$%&*=~^|])\1")
 CAPITALS = np.array([65 <= b <= 90 for b in range(256)])
 
@@ -62,8 +64,14 @@ def votes(found: list[float]) -> str:
 def reliability(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]:
     """Probability that a text is good, by vote pattern, from how often each pattern occurs.
 
+    A text without any vote is as likely to be good as the texts on average.
     Starts from the belief that a bad vote outweighs the good ones, as most labellers know one fault only.
     """
+    silent = {p for p in patterns if set(p) == {str(NONE)}}
+    if silent:
+        belief = reliability({p: n for p, n in patterns.items() if p not in silent}, rounds)
+        voted = sum(patterns[p] for p in belief)
+        return belief | dict.fromkeys(silent, (sum(belief[p] * patterns[p] for p in belief) + 9) / (voted + 10))
     if not patterns:
         return {}
     votes_of = np.array([[int(v) for v in p] for p in patterns])
@@ -71,11 +79,11 @@ def reliability(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]
     good = 1 / (1 + np.exp(-(2.0 - 5.0 * (votes_of == BAD).sum(1))))
     for _ in range(rounds):
         odds = np.zeros(len(count))
-        for side, sign in ((good, 1), (1 - good, -1)):
+        for side, sign, before in ((good, 1, EXPECTED[0]), (1 - good, -1, EXPECTED[1])):
             weight = count * side
-            odds += sign * np.log((weight.sum() + 1) / (count.sum() + 2))
+            odds += sign * np.log((weight.sum() + sum(before)) / (count.sum() + sum(map(sum, EXPECTED))))
             for column in votes_of.T:
-                seen = np.bincount(column, weight, 3) + 0.5
+                seen = np.bincount(column, weight, 3) + before
                 odds += sign * np.log(seen / seen.sum())[column]
         new = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         if np.abs(new - good).max() < 1e-6:

@@ -21,6 +21,8 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import _parse_datatype_string
 from tokenizers import Tokenizer
 
 from spokes.llm.arrow import map_columns
@@ -111,8 +113,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
         if ids:
             yield closed()
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-    target = to_arrow_schema(spark.createDataFrame([], schema).schema)
+    target = to_arrow_schema(_parse_datatype_string(schema))
     ordered = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col)
     ordered.mapInArrow(pack, schema).write.mode("overwrite").parquet(f"{folder}/blocks")
     width = word_encoder(tokenizer_json).kind.itemsize

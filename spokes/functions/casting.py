@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional minus sign and digits (range checked by the cast itself).
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # An optional minus sign, one to eight digits, optionally a point and one or two digits:
 # exactly the values decimal(10,2) holds without rounding.
-MONEY_PATTERN = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?$"
+MONEY_PATTERN = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
 
 
 def strict_bigint(text: Column) -> Column:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma is a separator when an even number of double quotes follows it, i.e. when it
-# lies outside a quoted field.  \z is the absolute end of the text.
-SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Stands for a comma outside double quotes while a line is taken apart.
+SEPARATOR = "\x00,\x00"
 
 
 def strip_trailing_cr(line: Column) -> Column:
@@ -27,5 +26,11 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """array<string> of the line's fields, split at commas outside double quotes."""
-    return F.transform(F.split(line, SEPARATOR, -1), unquote)
+    """array<string> of the line's fields, split at commas outside double quotes.
+
+    The line is cut at its double quotes: every second piece lies between two quotes, and
+    only commas in the others separate fields.  Each step passes over the line once.
+    """
+    pieces = F.transform(F.split(line, '"', -1), lambda piece, i: F.when(
+        i % 2 == 0, F.replace(piece, F.lit(","), F.lit(SEPARATOR))).otherwise(piece))
+    return F.transform(F.split(F.array_join(pieces, '"'), SEPARATOR, -1), unquote)

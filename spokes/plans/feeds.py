@@ -24,7 +24,7 @@ from spokes.functions.time import month_start, utc_date
 from spokes.operators.joins import lookup_join
 from spokes.plans.catalog import canonical_brand, catalog_rules
 from spokes.session import output_dir
-from spokes.sources import sinks, tables
+from spokes.sources import sinks, tables, versions
 from spokes.sources.tables import PRODUCT_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -221,11 +221,32 @@ def feed_delivery_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         (first_receipt < F.col("received_at")).alias("redelivery"))
 
 
-def merge_latest_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+def merge_into_current(spark: SparkSession, table: str, loaded: DataFrame) -> DataFrame:
+    """Upsert the deliveries in ``loaded`` into the versioned table of current catalog rows.
+
+    ``{table}_deliveries`` lists what has been merged; those deliveries are skipped.  It is
+    written last: after a stop in between, the deliveries are merged again, and their rows
+    replace themselves.
+    """
+    rows = usable_rows(loaded).withColumn("catalog_date", catalog_date(F.col("feed_file")))
+    merged, current = versions.read(spark, f"{table}_deliveries"), versions.read(spark, table)
+    if merged is not None:
+        rows = lookup_join(rows, merged, DELIVERY, "left_anti")
+    incoming = materialize(rows.select(*PRODUCT_COLUMNS, "feed_file", "catalog_date", "received_at"))
+    arrived = incoming.select(*DELIVERY).distinct()
+    if current is not None:
+        if incoming.isEmpty():
+            return current
+        incoming = lookup_join(current, arrived, DELIVERY, "left_anti").select(*incoming.columns).unionByName(incoming)
+    current = versions.publish(latest_catalog_frame(incoming), table)
+    versions.publish(arrived if merged is None else merged.unionByName(arrived), f"{table}_deliveries")
+    return current
+
+
+def merge_latest_catalog(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current catalog: each product id with the rows of its latest delivery."""
-    rows = usable_rows(load_feed(spark, sf_dir)).withColumn(
-        "catalog_date", catalog_date(F.col("feed_file")))
-    return latest_catalog_frame(rows).drop("received_at")
+    table = out_dir or output_dir(spark, sf_dir, "current_catalog")
+    return merge_into_current(spark, table, load_feed(spark, sf_dir)).drop("received_at")
 
 
 def catalog_price_history(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.functions.rules import violations
@@ -20,9 +20,10 @@ from spokes.functions.text import normalized_status
 from spokes.functions.time import hours_between, utc_date
 from spokes.operators.dedupe import distinct_records, latest_per_key
 from spokes.operators.joins import lookup_join
+from spokes.operators.lineage import materialize
 from spokes.plans.catalog import load_deduped
 from spokes.session import output_dir
-from spokes.sources import sinks, tables
+from spokes.sources import sinks, tables, versions
 from spokes.sources.tables import PURCHASE_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -84,9 +85,14 @@ def product_ids(products: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def settled_purchases(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The current record of every purchase: the latest received, status normalised."""
-    return load_settled(spark, sf_dir)
+def settled_purchases(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the delivered records into the table of current purchases and return it.
+
+    Each purchase keeps its latest received record, with its status normalised.
+    """
+    table = out_dir or output_dir(spark, sf_dir, "current_purchases")
+    current, incoming = versions.read(spark, table), tables.purchases(spark, sf_dir)
+    return versions.publish(settled_frame(incoming) if current is None else upsert_latest(current, incoming), table)
 
 
 def build_purchase_facts(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,23 +109,27 @@ def load_purchases(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
                    dates: list | None = None) -> DataFrame:
     """Load distinct purchase records into a table partitioned by purchase date.
 
-    Exact re-deliveries are kept once; corrections are all kept.  Only the dates
-    present in the new rows are replaced, so reloading some dates leaves the others
-    as they are.  ``dates`` restricts the load to those purchase dates.
+    Exact re-deliveries are kept once; corrections are all kept.  ``dates`` restricts the load
+    to those purchase dates: they are replaced, also where no record is left, and the others
+    stay as they are.
     """
     path = out_dir or output_dir(spark, sf_dir, "purchases_loaded")
+    read, written = Observation(), Observation()
     raw = tables.purchases(spark, sf_dir)
-    records = distinct_records(raw, RECORD_KEY).withColumn(
+    schema = sinks.with_date_partition(raw.schema, "purchase_date")
+    records = distinct_records(raw.observe(read, F.count(F.lit(1)).alias("rows")), RECORD_KEY).withColumn(
         "purchase_date", utc_date(F.col("purchased_at")))
-    if dates is not None:
-        records = records.where(F.col("purchase_date").isin(list(dates)))
-    sinks.replace_partitions(records, path, ["purchase_date"])
-    schema = sinks.with_date_partition(raw.select(*PURCHASE_COLUMNS).schema, "purchase_date")
+    if dates is None:
+        sinks.replace_table(records.observe(written, F.count(F.lit(1)).alias("rows")), path, ["purchase_date"])
+    else:
+        records = materialize(records.where(F.col("purchase_date").isin(list(dates)))
+                              .observe(written, F.count(F.lit(1)).alias("rows")))
+        sinks.replace_partitions(records, path, ["purchase_date"])
+        found = {r.purchase_date for r in records.select("purchase_date").distinct().collect()}
+        sinks.clear_dates(spark, path, "purchase_date", [day for day in dates if day not in found], raw.schema)
+    log.info("load_purchases: rows read=%s rows written=%s", read.get["rows"], written.get["rows"])
     back = sinks.read_partitioned(spark, path, schema)
-    if dates is not None:
-        back = back.where(F.col("purchase_date").isin(list(dates)))
-    log.info("load_purchases: rows read=%d rows written=%d", raw.count(), back.count())
-    return back
+    return back if dates is None else back.where(F.col("purchase_date").isin(list(dates)))
 
 
 def purchase_rules(known: str = "__known"):

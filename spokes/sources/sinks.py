@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 
@@ -42,6 +43,15 @@ def replace_date(df: DataFrame, path: str, column: str, day: dt.date) -> None:
     df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
 
 
+def clear_dates(spark: SparkSession, path: str, column: str, days: list[dt.date], schema: StructType) -> None:
+    """Leave no rows in the folders of ``days``; folders that do not exist stay so."""
+    fs_path = spark._jvm.org.apache.hadoop.fs.Path
+    for day in days:
+        folder = fs_path(f"{path}/{column}={day.isoformat()}")
+        if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+            replace_date(spark.createDataFrame([], schema).withColumn(column, F.lit(day)), path, column, day)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned folder with an explicit schema (partition columns last)."""
     return spark.read.schema(schema).option("basePath", path).parquet(path)
@@ -50,7 +60,6 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
 def read_date(spark: SparkSession, path: str, column: str, day: dt.date,
               data_schema: StructType) -> DataFrame:
     """Read one date folder back, adding the date column; empty folders read as no rows."""
-    from pyspark.sql import functions as F
     df = spark.read.schema(data_schema).parquet(f"{path}/{column}={day.isoformat()}")
     return df.select(F.lit(day).cast("date").alias(column), *data_schema.fieldNames())
 

@@ -128,3 +128,16 @@ def test_price_history_versions_chain(spark, tiny):
     current = history.groupBy("product_id", "brand", "product_line", "product_class",
                               "product_size").agg(F.count_if("is_current").alias("c"))
     assert current.where("c <> 1").count() == 0
+
+
+def test_awkward_lines_are_split_and_cast(spark):
+    # Invented lines: a stray quote, many doubled quotes, a long quoted field, two carriage returns.
+    from spokes.functions.casting import strict_money
+    from spokes.functions.csvline import split_fields
+    long = "a,b" * 40_000
+    lines = ['1,a"b,c,d', '""' * 50_000 + ",x", f'1,"{long}",2', "", ",", '"a""b",c']
+    got = [r.f for r in spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string")
+           .orderBy("i").select(split_fields(F.col("t")).alias("f")).collect()]
+    assert got == [["1", 'a"b,c,d'], ['"' * 49_999, "x"], ["1", long, "2"], [""], ["", ""], ['a"b', "c"]]
+    money = spark.createDataFrame([("9.00\r",), ("9.00",), ("9.00\n",)], "t string").select(strict_money(F.col("t")).alias("m"))
+    assert [str(r.m) for r in money.collect()] == ["None", "9.00", "None"]

@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from spokes.plans import feeds, publish
+from spokes.plans.purchases import load_purchases
+from spokes.sources import versions
 
 
 def test_refresh_replaces_only_its_date(spark, tiny, scratch):
@@ -33,9 +35,54 @@ def test_backfill_equals_daily_refreshes_and_resumes(spark, tiny, scratch):
         assert sorted(one.collect()) == sorted(full.where(F.col("run_date") == day).collect())
     again = publish.backfill_daily_revenue(spark, tiny, lo, hi, out_dir=scratch, chunk_days=7)
     assert sorted(again.collect()) == sorted(full.collect())
-    other = publish.backfill_daily_revenue(spark, tiny, lo, hi, out_dir=scratch, chunk_days=7,
-                                           run_id="second")
-    assert sorted(other.collect()) == sorted(full.collect())
+
+
+def test_backfill_after_late_records_and_after_a_stop(spark, tiny, scratch, monkeypatch):
+    lo, hi = dt.date(2025, 6, 1), dt.date(2025, 6, 20)
+    early, late, out = f"{scratch}/early", f"{scratch}/late", f"{scratch}/report"
+    for table in ("products", "brand_aliases"):
+        for folder in (early, late):
+            spark.read.parquet(f"{tiny}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    purchases = spark.read.parquet(f"{tiny}/purchases.parquet")
+    purchases.where("purchase_id % 3 = 0").write.parquet(f"{early}/purchases.parquet")
+    purchases.where("to_date(purchased_at) <> '2025-06-05'").write.parquet(f"{late}/purchases.parquet")
+    expected = sorted(publish.backfill_daily_revenue(spark, late, lo, hi, out_dir=f"{scratch}/fresh").collect())
+    publish.backfill_daily_revenue(spark, early, lo, hi, out_dir=out, chunk_days=7)
+
+    write, calls = publish.sinks.replace_partitions, []
+
+    def stop_at_the_second_chunk(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        write(*args)
+
+    monkeypatch.setattr(publish.sinks, "replace_partitions", stop_at_the_second_chunk)
+    try:
+        publish.backfill_daily_revenue(spark, early, lo, hi, out_dir=out, chunk_days=7)
+    except KeyboardInterrupt:
+        pass
+    assert sorted(publish.backfill_daily_revenue(spark, late, lo, hi, out_dir=out, chunk_days=7).collect()) == expected
+
+
+def test_unfinished_version_is_ignored(spark, scratch):
+    versions.publish(spark.range(3), scratch)
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/version=2")
+    assert versions.read(spark, scratch).count() == 3
+    assert versions.publish(versions.read(spark, scratch).union(spark.range(1)), scratch).count() == 4
+    assert versions.read(spark, scratch).count() == 4 and versions.read(spark, f"{scratch}/none") is None
+
+
+def test_reloading_a_date_without_records_empties_it(spark, tiny, scratch):
+    table, out = f"{scratch}/in/purchases.parquet", f"{scratch}/out"
+    all_rows = spark.read.parquet(f"{tiny}/purchases.parquet")
+    day = dt.date(2025, 6, 5)
+    before = load_purchases(spark, tiny, out_dir=out)
+    gone = before.where(F.col("purchase_date") == day).count()
+    kept = before.count() - gone
+    all_rows.where(F.to_date("purchased_at") != day).write.parquet(table)
+    assert gone and load_purchases(spark, f"{scratch}/in", out_dir=out, dates=[day]).count() == 0
+    assert spark.read.parquet(out).count() == kept
 
 
 def test_daily_runs_rebuild_the_batch_load(spark, tiny, scratch):
@@ -43,11 +90,12 @@ def test_daily_runs_rebuild_the_batch_load(spark, tiny, scratch):
                     .select(F.to_date("received_at")).distinct().collect()})
     for day in dates + dates[:2]:
         publish.daily_catalog_run(spark, tiny, day, out_dir=scratch)
+    assert sorted(r.run_date for r in spark.read.parquet(f"{scratch}/runs_done").collect()) == dates
     catalog = spark.read.parquet(f"{scratch}/catalog").drop("received_date")
     full = feeds.load_feed(spark, tiny)
     assert catalog.count() == full.count()
     assert catalog.exceptAll(full).count() == 0 and full.exceptAll(catalog).count() == 0
-    current = spark.read.parquet(f"{scratch}/current").drop("received_at")
+    current = versions.read(spark, f"{scratch}/current").drop("received_at")
     merged = feeds.merge_latest_catalog(spark, tiny)
     assert current.exceptAll(merged).count() == 0 and merged.exceptAll(current).count() == 0
 

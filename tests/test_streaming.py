@@ -61,8 +61,10 @@ def test_late_alerts_once_per_record(spark, tiny, shuffled, scratch):
     assert got.select("purchase_id", "received_at").exceptAll(expected).count() == 0
 
 
-def test_hourly_windows_in_arrival_order(spark, tiny, scratch):
-    got = purchase_stream.stream_hourly_purchase_windows(spark, tiny, out_dir=scratch)
+def test_hourly_windows_in_any_order_and_after_a_restart(spark, tiny, shuffled, scratch):
+    purchase_stream.stream_hourly_purchase_windows(spark, tiny, out_dir=scratch, source=f"{shuffled}/purchases_files",
+                                                   max_files_per_trigger=1)
+    got = purchase_stream.stream_hourly_purchase_windows(spark, tiny, out_dir=scratch, source=f"{shuffled}/purchases_files")
     p = spark.read.parquet(f"{tiny}/purchases.parquet").where(
         (F.unix_micros("received_at") - F.unix_micros("purchased_at")) <= 48 * 3600 * 10**6)
     r = p.dropDuplicates(["purchase_id", "received_at"])

@@ -70,7 +70,7 @@ class PieceEncoder:
 
     def learn(self, words: set[str]) -> int:
         """Encode new words and check them against the library; returns how many it has otherwise."""
-        new, off = sorted(words - self.words.keys()), 0
+        new, off = sorted(word for word in words if word not in self.words), 0
         self.words.make_room(len(new))
         for word, found in zip(new, self.library.encode(["." + w for w in new], num_threads=1)):
             right = np.array(found[self.lead:], "<u4").tobytes()

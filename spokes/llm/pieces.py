@@ -33,17 +33,28 @@ class PieceEncoder:
         ids = range(library.get_piece_size())
         self.pieces = {library.id_to_piece(i): i for i in ids
                        if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i) or library.is_unused(i))}
+        self.adjacent = {p[i:i + 2] for p in self.pieces for i in range(len(p) - 1)}
+        self.parts = Encoded(lambda part: np.array(self.join(part), "<u4").tobytes())
         self.rank = {p: -library.get_score(i) for p, i in self.pieces.items()}
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces) or not all(map(library.is_byte, self.bytes)) \
                 or len(library.encode(" a  b ", out_type=str)) < 3 or library.decode(library.encode(" a  b ")) != " a  b ":
             raise ValueError("the vocabulary must keep spaces, end words at them and fall back to bytes")
-        self.words = Encoded(lambda w: np.array(self.encode_word(w), "<u4").tobytes())
+        self.words = Encoded(self.encode_word)
         self.lead = len(library.encode("."))
 
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of a word that begins with a space."""
-        parts: list[str | None] = list(word.replace(" ", SPACE))
+    def encode_word(self, word: str) -> bytes:
+        """Ids of a word that begins with a space, cut where no piece has both neighbours."""
+        word, start, out = word.replace(" ", SPACE), 0, []
+        for i in range(1, len(word)):
+            if word[i - 1:i + 1] not in self.adjacent:
+                out.append(self.parts[word[start:i]])
+                start = i
+        return b"".join([*out, self.parts[word[start:]]])
+
+    def join(self, word: str) -> list[int]:
+        """Ids of a run of characters, by the agenda."""
+        parts: list[str | None] = list(word)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         agenda: list[tuple[float, int, int, str]] = []
 

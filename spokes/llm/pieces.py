@@ -13,6 +13,8 @@ import functools
 import heapq
 import os
 import re
+import struct
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,8 @@ from spokes.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
 WORD = re.compile(" +[^ ]*")
+#: Most characters of a short word, and the rank of a pair that makes no piece.
+SHORT, NEVER = 64, float("inf")
 
 
 class PieceEncoder:
@@ -34,7 +38,6 @@ class PieceEncoder:
         self.pieces = {library.id_to_piece(i): i for i in ids
                        if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i) or library.is_unused(i))}
         self.adjacent = {p[i:i + 2] for p in self.pieces for i in range(len(p) - 1)}
-        self.parts = Encoded(lambda part: np.array(self.join(part), "<u4").tobytes())
         self.rank = {p: -library.get_score(i) for p, i in self.pieces.items()}
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces) or not all(map(library.is_byte, self.bytes)) \
@@ -44,16 +47,44 @@ class PieceEncoder:
         self.lead = len(library.encode("."))
 
     def encode_word(self, word: str) -> bytes:
-        """Ids of a word that begins with a space, cut where no piece has both neighbours."""
-        word, start, out = word.replace(" ", SPACE), 0, []
+        """Ids of a word that begins with a space; a long one is cut where no piece has both neighbours."""
+        word = word.replace(" ", SPACE)
+        if len(word) <= SHORT:
+            return self.serialized(self.join_short(word))
+        start, out = 0, []
         for i in range(1, len(word)):
             if word[i - 1:i + 1] not in self.adjacent:
-                out.append(self.parts[word[start:i]])
+                out += self.join(word[start:i])
                 start = i
-        return b"".join([*out, self.parts[word[start:]]])
+        return self.serialized(out + self.join(word[start:]))
+
+    @staticmethod
+    def serialized(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def ids_of(self, parts: Iterable[str]) -> list[int]:
+        """Ids of joined symbols; the bytes of those that are no pieces."""
+        ids: list[int] = []
+        for part in parts:
+            ids += [self.pieces[part]] if part in self.pieces else [self.bytes[b] for b in part.encode()]
+        return ids
+
+    def join_short(self, word: str) -> list[int]:
+        """Ids of a few characters.  The agenda is a list by place, searched anew for the best pair: quickest while short."""
+        parts, rank = list(word), self.rank.get
+        agenda = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while agenda and (best := min(agenda)) < NEVER:
+            i = agenda.index(best)
+            parts[i] += parts.pop(i + 1)
+            del agenda[i]
+            if i:
+                agenda[i - 1] = rank(parts[i - 1] + parts[i], NEVER)
+            if i < len(agenda):
+                agenda[i] = rank(parts[i] + parts[i + 1], NEVER)
+        return self.ids_of(parts)
 
     def join(self, word: str) -> list[int]:
-        """Ids of a run of characters, by the agenda."""
+        """Ids of a run of any length, by an agenda sorted by score and place."""
         parts: list[str | None] = list(word)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         agenda: list[tuple[float, int, int, str]] = []
@@ -74,17 +105,14 @@ class PieceEncoder:
                 before[after[right]] = left
             propose(before[left], left)
             propose(left, after[left])
-        ids: list[int] = []
-        for part in filter(None, parts):
-            ids += [self.pieces[part]] if part in self.pieces else [self.bytes[b] for b in part.encode()]
-        return ids
+        return self.ids_of(filter(None, parts))
 
     def learn(self, words: set[str]) -> int:
         """Encode new words and check them against the library; returns how many it has otherwise."""
         new, off = sorted(word for word in words if word not in self.words), 0
         self.words.make_room(len(new))
         for word, found in zip(new, self.library.encode(["." + w for w in new], num_threads=1)):
-            right = np.array(found[self.lead:], "<u4").tobytes()
+            right = self.serialized(found[self.lead:])
             off += self.words[word] != right
             self.words[word] = right
         return off
@@ -113,9 +141,9 @@ def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id",
         model = file.read()
 
     def run(c: dict[str, list]) -> dict[str, list]:
-        encoder, off, ids, decoded = piece_encoder(model), 0, [], []
+        encoder, ids, decoded = piece_encoder(model), [], []
+        off = encoder.learn({word for text in c["text"] if text for word in WORD.findall(" " + text)})
         for text in c["text"]:
-            off += encoder.learn(set(WORD.findall(" " + text))) if text else 0
             ids.append(encoder.encode(text))
             decoded.append(encoder.library.decode(ids[-1].tolist()))
         return {"id": c["id"], "ids": [i.tobytes() for i in ids], "decoded": decoded, "off": [off] * len(ids)}

@@ -24,6 +24,8 @@ def test_agenda_alone_gives_the_ids_of_the_library(encoder):
     for text in texts:
         assert encoder.encode(text).tolist() == [1, *library.encode(text or ""), 2]
     assert encoder.learn({" new", " wordsé", "  two", " "}) == 0
+    for text in texts[11:]:
+        assert encoder.join(text[:60]) == encoder.join_short(text[:60])
 
 
 def test_table(spark, odd):

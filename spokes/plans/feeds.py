@@ -182,7 +182,7 @@ def load_catalog_files(spark: SparkSession, sf_dir: str, out_dir: str | None = N
     text.  The table is replaced on every run, so a rerun never doubles it.
     """
     root = out_dir or output_dir(spark, sf_dir, "catalog_load")
-    parsed = parsed_frame(tables.feed_lines(spark, sf_dir))
+    parsed = materialize(parsed_frame(tables.feed_lines(spark, sf_dir)))
     loaded = loaded_frame(typed_frame(parsed))
     quarantine = parsed.where(F.col("status") != "ok").select(*QUARANTINE_COLUMNS)
     write_catalog(loaded, quarantine, root)
@@ -195,7 +195,7 @@ def load_catalog_files(spark: SparkSession, sf_dir: str, out_dir: str | None = N
 def feed_delivery_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per delivery: lines by outcome, lateness and whether it is a re-delivery."""
     lines = tables.feed_lines(spark, sf_dir)
-    parsed = parsed_frame(lines)
+    parsed = materialize(parsed_frame(lines))
     typed = loaded_frame(typed_frame(parsed)).select(*LINE_KEY, "cast_errors", "violations")
     per_line = parsed.select(*LINE_KEY, "status").join(typed, LINE_KEY, "left")
     counts = per_line.groupBy(*DELIVERY).agg(

@@ -15,16 +15,24 @@ from spokes.sources.tables import PRODUCT_COLUMNS
 
 
 def scan_csv(spark: SparkSession, paths: list[str] | str,
-             columns: list[str] = PRODUCT_COLUMNS) -> DataFrame:
+             columns: list[str] = PRODUCT_COLUMNS, multi_line: bool = False) -> DataFrame:
+    """Rows of CSV files as text; ``multi_line`` is for files whose quoted texts hold line breaks."""
     schema = StructType([StructField(c, StringType()) for c in columns]
                         + [StructField("_corrupt_record", StringType())])
     return (spark.read.schema(schema)
             .option("header", True).option("enforceSchema", False)
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
-            .option("quote", '"').option("escape", '"')
+            .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
             .csv(paths))
 
 
+def write_csv(df: DataFrame, folder: str, rows_per_file: int) -> None:
+    """Replace ``folder`` by CSV files that ``scan_csv`` reads back unchanged; NULL becomes an empty field."""
+    (df.write.mode("overwrite").option("header", True).option("maxRecordsPerFile", rows_per_file)
+     .option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
+
+
 def load_table(df: DataFrame, name: str, path: str, mode: str = "overwrite") -> DataFrame:
     """Store ``df`` as catalog table ``name`` backed by Parquet files at ``path``."""
     df.write.mode(mode).format("parquet").option("path", path).saveAsTable(name)

@@ -128,11 +128,17 @@ def fit(rows: np.ndarray, good: np.ndarray, rounds: int = 300, kept: float = 0.9
 
 
 def train(docs: DataFrame, text_col: str = "text") -> tuple[dict[str, float], Scorer]:
-    """Reliability of all vote patterns of ``docs``, and a scorer trained on SAMPLE_DOCS of them."""
+    """Reliability of all vote patterns of ``docs``, and a scorer trained on SAMPLE_DOCS of them.
+
+    A text counts once, however many copies there are: copies agree with each other and say nothing about the labellers.
+    """
     texts = docs.select(F.col(text_col).alias("text"))
-    cast = map_columns(texts, lambda c: {"votes": [votes(signals(t)) for t in c["text"]]}, "votes string")
+    cast = map_columns(texts.withColumn("hash", F.xxhash64("text")), lambda c: {
+        "votes": [votes(signals(t)) for t in c["text"]], "hash": c["hash"]}, "votes string, hash long").distinct()
     belief = reliability({r.votes: r["count"] for r in cast.groupBy("votes").count().orderBy("votes").collect()})  # 3 ** 7 at most
-    sample = texts.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCS).repartition(8)
+    first = texts.select(F.xxhash64("text").alias("hash")).distinct().orderBy("hash").limit(SAMPLE_DOCS)
+    last = first.agg(F.max("hash")).first()[0]  # found by hashes alone, so that only the sample's texts are compared
+    sample = texts.where(F.xxhash64("text") <= F.lit(last)).distinct().orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCS).repartition(8)
 
     def described(c: dict[str, list]) -> dict[str, list]:
         found = [signals(t) for t in c["text"]]

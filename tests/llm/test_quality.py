@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from spokes.llm import quality
 
@@ -36,3 +37,17 @@ def test_odd_rows(spark):
     assert quality.judge(docs, scorer).count() == len(rows)
     belief, scorer = quality.train(docs.limit(0))
     assert belief == {} and quality.judge(docs.limit(0), scorer).count() == 0
+
+
+def test_one_text_in_a_third_of_the_rows(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{small}/labels.parquet")
+    poor = docs.join(labels.where("quality = 0"), "doc_id").orderBy("doc_id").first().text
+    # A number after the text makes it the first by hash, so that its copies come before all other rows.
+    numbered = spark.range(200_000).select(F.concat_ws(" ", F.lit(poor), "id").alias("text"))
+    copied = numbered.orderBy(F.xxhash64("text")).first().text
+    copies = spark.range(max(quality.SAMPLE_DOCS, docs.count() // 2)).select((-1 - F.col("id")).alias("doc_id"), F.lit(copied).alias("text"))
+    scorer = quality.train(docs.unionByName(copies))[1]
+    rows = quality.judge(docs, scorer).join(labels, "doc_id").where("quality IS NOT NULL").collect()
+    assert np.mean([r.keep for r in rows if r.quality == 1]) >= 0.99
+    assert np.mean([not r.keep for r in rows if r.quality == 0]) >= 0.9

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from spokes.llm.arrow import map_columns
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: What a page doesn't show.  A head without an end tag ends before the first thing that cannot stand in a head.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(noscript|template|head)\b[^>]*>.*?</\2\s*>"
+                    r"|<head\b[^>]*>(?:\s*+(?:<!--.*?-->|<(title|script|style|noscript|template)\b[^>]*>.*?</\3\s*>"
+                    r"|<(?:base|link|meta)\b[^>]*>))*+", re.S | re.I)
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav"
                    r"|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)

@@ -12,6 +12,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figu
                    r"|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", re.I)
+TEXT = re.compile("text/(html|plain)|application/xhtml", re.I)
+CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 
 
@@ -47,11 +50,66 @@ def parse_http(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(k.strip(), v.strip()) for k, _, v in (line.partition(":") for line in lines)], payload
 
 
+def join_chunks(body: bytes) -> bytes:
+    """The content of a chunked body, as far as it goes; a body that isn't chunked, whatever its headers say, stays as it is."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        n = int(size[1], 16)
+        if not n:
+            return b"".join(parts)
+        parts.append(body[size.end():size.end() + n])
+        at = size.end() + n
+        if at < len(body) and body[at:at + 2] not in (b"\r\n", b"\r"):
+            return body
+        at += 2
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def decompress(body: bytes, kind: str) -> bytes:
+    """The content of a gzip or deflate body, as far as it is intact; a body stored decompressed stays as it is."""
+    for bits in (31,) if kind == "gzip" else (15, -15):  # some servers send deflate without its header
+        parts, at = [], 0
+        try:
+            while at < len(body):  # gzip may have several members
+                stream = zlib.decompressobj(bits)
+                while at < len(body) and not stream.eof:
+                    piece = body[at:at + (1 << 16)]
+                    at += len(piece)
+                    parts.append(stream.decompress(piece))
+                if bits != 31:
+                    break
+                at -= len(stream.unused_data)
+        except zlib.error:
+            if bits == -15:  # without a header, anything may look like a few compressed bytes
+                parts = []
+        if any(parts):
+            return b"".join(parts)
+    return b"" if body[:2] == b"\x1f\x8b" else body
+
+
+def decoded(headers: list[tuple[str, str]], payload: bytes) -> bytes | None:
+    """Payload without transfer and content encodings; None if one of them is not supported."""
+    for header in ("transfer-encoding", "content-encoding"):
+        named = ",".join(v for k, v in headers if k.lower() == header)
+        for encoding in reversed(named.lower().split(",")):  # the last one was applied last
+            encoding = encoding.strip().removeprefix("x-")
+            if encoding == "chunked":
+                payload = join_chunks(payload)
+            elif encoding in ("gzip", "deflate"):
+                payload = decompress(payload, encoding)
+            elif encoding not in ("", "identity"):
+                return None
+    return payload
+
+
+def is_text(headers: list[tuple[str, str]]) -> bool:
+    return any(k.lower() == "content-type" and TEXT.match(v) for k, v in headers)
+
+
 def payload_text(headers: list[tuple[str, str]], payload: bytes) -> str | None:
-    """Payload as plain text; None if it is compressed or not text."""
-    by_name = {k.lower(): v for k, v in headers}
-    kind = by_name.get("content-type", "").lower()
-    if by_name.get("content-encoding", "identity").lower() != "identity" or not re.match("text/(html|plain)|application/xhtml", kind):
+    """Decoded payload as plain text; None if it is not text."""
+    kind = {k.lower(): v for k, v in headers}.get("content-type", "").lower()
+    if not TEXT.match(kind):
         return None
     named = CHARSET.search(kind)
     try:
@@ -77,8 +135,9 @@ def _record(kind: str, source: dict[str, str], content_type: str, body: str) ->
 def derive(source: dict[str, str], block: bytes) -> list[dict[str, str | int]]:
     """The records derived from one response with WARC headers ``source``."""
     status, headers, payload = parse_http(block)
-    text = payload_text(headers, payload)
-    page = payload.decode("utf-8", "replace") if text is not None else ""
+    content = decoded(headers, payload) if is_text(headers) else None
+    text = payload_text(headers, content) if content is not None else None
+    page = content.decode("utf-8", "replace") if text is not None else ""
     title = TITLE.search(page)
     fields = [("http-status", status), *((f"http-header-{k}", v) for k, v in headers),
               ("source-block-digest", source.get("WARC-Block-Digest") or digest(block)),

@@ -47,16 +47,19 @@ def canonical_brand(df: DataFrame, aliases: DataFrame, col: str = "brand") -> Da
             .drop("alias_key", "canonical_brand"))
 
 
+def clean_descriptions(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Trim the four description columns, blanks to NULL, canonical brands, one case per category."""
+    trimmed = rows.withColumns({
+        "brand": blank_to_null(F.col("brand")),
+        "product_line": first_upper_rest_lower(blank_to_null(F.col("product_line"))),
+        "product_class": F.lower(blank_to_null(F.col("product_class"))),
+        "product_size": F.lower(blank_to_null(F.col("product_size")))})
+    return canonical_brand(trimmed, aliases)
+
+
 def clean_frame(products: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Trim text, blanks to NULL, canonical brands, one case per category column."""
-    trimmed = products.select(
-        "product_id",
-        blank_to_null(F.col("brand")).alias("brand"),
-        first_upper_rest_lower(blank_to_null(F.col("product_line"))).alias("product_line"),
-        F.lower(blank_to_null(F.col("product_class"))).alias("product_class"),
-        F.lower(blank_to_null(F.col("product_size"))).alias("product_size"),
-        "list_price", "standard_cost")
-    return canonical_brand(trimmed, aliases).select(*PRODUCT_COLUMNS)
+    """Catalog rows with clean descriptions."""
+    return clean_descriptions(products, aliases).select(*PRODUCT_COLUMNS)
 
 
 def dedupe_frame(clean: DataFrame) -> DataFrame:

@@ -183,3 +183,13 @@ FROM m JOIN s ON m.product_line IS NOT DISTINCT FROM s.product_line
 WHERE m.margin_ratio IS NOT NULL AND s.line_std > 0
   AND abs(m.margin_ratio - s.line_mean) > 3 * s.line_std
 """
+
+#: The key is left out: it is any text that stands for the five values.
+PRODUCT_MASTER_SQL = f"""WITH clean AS ({CLEAN_PRODUCTS_SQL})
+SELECT brand, product_line, product_class, product_size, list_price, count(*) AS catalog_rows,
+       count(*) FILTER (WHERE product_id = 0) AS placeholder_rows,
+       count(DISTINCT product_id) FILTER (WHERE product_id <> 0) AS real_ids,
+       min(product_id) FILTER (WHERE product_id <> 0) AS lowest_id,
+       min(standard_cost) AS min_cost, max(standard_cost) AS max_cost
+FROM clean GROUP BY ALL
+"""

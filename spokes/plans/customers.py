@@ -42,6 +42,28 @@ def new_and_returning_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count_if(F.col("month") > F.col("first_month")).alias("returning_customers"))
 
 
+def customer_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of the customers who first bought in one month that bought again in each later month.
+
+    Every cohort has a row for every later month in which anyone bought, also if none of its
+    customers did.  These rows are made from the months alone.
+    """
+    active = customer_facts(spark, sf_dir).select(
+        "customer_id", month_start(F.col("purchase_date")).alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))  # a customer has one row per month
+    counts = materialize(active.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("n")))
+    # From here on one row per pair of months.
+    months = F.collect_set("month").over(Window.partitionBy(F.lit(0)))
+    cohorts = counts.withColumn("months", months).where("month = cohort_month").select(
+        "cohort_month", F.col("n").alias("customers"),
+        F.explode(F.filter("months", lambda m: m > F.col("cohort_month"))).alias("month"))
+    retained = F.coalesce("n", F.lit(0)).cast("bigint")
+    return lookup_join(cohorts, counts, ["cohort_month", "month"]).select(
+        "cohort_month", "month", "customers", retained.alias("retained_customers"),
+        (retained / F.col("customers")).alias("retention"))
+
+
 def top_customers_by_spend(spark: SparkSession, sf_dir: str, k: int = 100) -> DataFrame:
     summary = summary_frame(customer_facts(spark, sf_dir))
     top = top_rows(summary, [F.col("spend").desc(), F.col("customer_id").asc()], k)

@@ -4,8 +4,7 @@ Checkout delivers records more than once: exact re-deliveries (same purchase_id
 received_at) and later corrections (same purchase_id, later received_at, other status).
 ``settled_frame`` keeps the latest record per purchase; ``facts_frame`` joins approved
 settled purchases to the deduplicated catalog.  Product 1 alone holds about a tenth of
-all purchases, so the catalog join goes through ``lookup_join`` (checked broadcast, or
-salted hot keys when the catalog is too large to broadcast).
+all purchases; adaptive execution splits its part of the catalog join.
 """
 
 from __future__ import annotations

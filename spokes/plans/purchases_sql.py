@@ -244,3 +244,38 @@ FROM b x JOIN b y USING (customer_id, purchase_date) JOIN b z USING (customer_id
 WHERE x.product_id < y.product_id AND y.product_id < z.product_id
 GROUP BY x.product_id, y.product_id, z.product_id HAVING count(*) >= 5
 """
+
+MONTHLY_REVENUE_RESTATEMENT_SQL = f"""
+WITH r AS (SELECT DISTINCT purchase_id, received_at, quantity * unit_price AS amount,
+             date_trunc('month', timezone('UTC', purchased_at))::DATE AS month,
+             lower(trim(order_status, ' ')) = 'approved' AS approved FROM purchases),
+months AS (SELECT DISTINCT month FROM r),
+closed AS (
+  SELECT m.month, count(*) AS n, coalesce(sum(amount), 0) AS revenue
+  FROM months m JOIN (
+    SELECT m.month AS closed_month, r.*, row_number() OVER (
+      PARTITION BY m.month, purchase_id ORDER BY received_at DESC) AS rn
+    FROM months m JOIN r ON timezone('UTC', r.received_at) < m.month + INTERVAL 1 MONTH) v
+  ON v.closed_month = m.month AND v.month = m.month AND rn = 1 AND approved
+  GROUP BY ALL),
+latest AS (
+  SELECT month, count(*) AS n, coalesce(sum(amount), 0) AS revenue
+  FROM (SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY received_at DESC) AS rn FROM r)
+  WHERE rn = 1 AND approved GROUP BY month)
+SELECT month, coalesce(c.n, 0) AS closed_purchases, coalesce(c.revenue, 0) AS closed_revenue,
+       coalesce(l.n, 0) AS current_purchases, coalesce(l.revenue, 0) AS current_revenue,
+       coalesce(l.revenue, 0) - coalesce(c.revenue, 0) AS restated_revenue
+FROM closed c FULL JOIN latest l USING (month)
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""{_FACTS},
+active AS (SELECT DISTINCT customer_id, date_trunc('month', purchase_date)::DATE AS month
+           FROM facts WHERE customer_id IS NOT NULL),
+cohort AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY customer_id),
+size AS (SELECT cohort_month, count(*) AS customers FROM cohort GROUP BY cohort_month),
+again AS (SELECT cohort_month, month, count(*) AS n FROM active JOIN cohort USING (customer_id) GROUP BY ALL)
+SELECT s.cohort_month, m.month, customers, coalesce(n, 0) AS retained_customers,
+       coalesce(n, 0) / customers AS retention
+FROM size s JOIN (SELECT DISTINCT month FROM active) m ON m.month > s.cohort_month
+LEFT JOIN again a ON a.cohort_month = s.cohort_month AND a.month = m.month
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from spokes.plans import analytics, catalog, catalog_sql, customers, purchases, purchases_sql, sales
+from spokes.plans import analytics, catalog, catalog_sql, customers, purchases, purchases_sql, restatement, sales
 from tests.helpers import duck_rows, rows_of
 
 PAIRS = {
@@ -66,6 +66,10 @@ PAIRS = {
                                purchases_sql.CUSTOMER_PURCHASE_GAPS_SQL),
     "co_purchased_product_pairs": (analytics.co_purchased_product_pairs,
                                    purchases_sql.CO_PURCHASED_PRODUCT_PAIRS_SQL),
+    "customer_cohort_retention": (customers.customer_cohort_retention,
+                                  purchases_sql.CUSTOMER_COHORT_RETENTION_SQL),
+    "monthly_revenue_restatement": (restatement.monthly_revenue_restatement,
+                                    purchases_sql.MONTHLY_REVENUE_RESTATEMENT_SQL),
     "frequent_product_sets": (analytics.frequent_product_sets, purchases_sql.FREQUENT_PRODUCT_SETS_SQL),
 }
 

@@ -249,31 +249,31 @@ def merge_latest_catalog(spark: SparkSession, sf_dir: str, out_dir: str | None =
     return merge_into_current(spark, table, load_feed(spark, sf_dir)).drop("received_at")
 
 
-def catalog_price_history(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write and return the price and cost validity intervals of every product."""
-    path = out_dir or output_dir(spark, sf_dir, "price_history")
-    history = price_history_frame(history_input(load_feed(spark, sf_dir)))
-    sinks.replace_table(history, path)
-    return spark.read.schema(history.schema).parquet(path)
-
-
-def rebuild_price_history(spark: SparkSession, history_path: str, loaded: DataFrame,
-                          new_deliveries: DataFrame) -> DataFrame:
-    """Recompute the history of only the products that appear in ``new_deliveries``.
-
-    ``loaded`` is the whole catalog table (late files included); ``new_deliveries`` has
-    feed_file and received_at.  Other products keep their stored intervals.
+def catalog_price_history(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
+                          buckets: int = 64) -> DataFrame:
+    """Bring the price history table up to date with the catalog files and return it.
+
+    The table is kept in ``buckets`` by product id.  Deliveries that it does not cover yet,
+    late files among them, change the intervals of the products they list, so the buckets of
+    those products are built anew and the others stay as they are.  The covered deliveries are
+    noted last: after a stop, the same buckets are built again.
     """
-    rows = history_input(loaded)
-    touched = (rows.join(new_deliveries.select(*DELIVERY).distinct(), DELIVERY, "left_semi")
-               .select(*PRODUCT_KEY).distinct())
-    affected_rows = lookup_join(rows, touched, PRODUCT_KEY, how="left_semi", null_safe=True)
-    fresh = price_history_frame(affected_rows)
-    stored = spark.read.schema(fresh.schema).parquet(history_path)
-    kept = lookup_join(stored, touched, PRODUCT_KEY, how="left_anti", null_safe=True)
-    merged = materialize(kept.unionByName(fresh))
-    sinks.replace_table(merged, history_path)
-    return spark.read.schema(fresh.schema).parquet(history_path)
+    table = f"{out_dir or output_dir(spark, sf_dir, 'price_history')}/{buckets}_buckets"
+    bucket = F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int")
+    rows = history_input(load_feed(spark, sf_dir)).withColumn("bucket", bucket)
+    deliveries = tables.feed_lines(spark, sf_dir).select(*DELIVERY).distinct()
+    covered = versions.read(spark, f"{table}_deliveries")
+    if covered is None:
+        history = price_history_frame(rows).withColumn("bucket", bucket)
+        sinks.replace_table(history, table, ["bucket"])
+    else:
+        new = lookup_join(deliveries, covered, DELIVERY, "left_anti")
+        changed = [r.bucket for r in lookup_join(rows, new, DELIVERY, "left_semi").select("bucket").distinct().collect()]
+        history = price_history_frame(rows.where(F.col("bucket").isin(changed))).withColumn("bucket", bucket)
+        if changed:
+            sinks.replace_partitions(history, table, ["bucket"])
+    versions.publish(deliveries, f"{table}_deliveries")
+    return sinks.read_partitioned(spark, table, history.schema).drop("bucket")
 
 
 def catalog_price_changes(spark: SparkSession, sf_dir: str,

@@ -43,6 +43,13 @@ def replace_date(df: DataFrame, path: str, column: str, day: dt.date) -> None:
     df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
 
 
+def written_dates(spark: SparkSession, path: str, column: str) -> list[dt.date]:
+    """The dates whose folders ``replace_date`` has finished."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    return sorted(dt.date.fromisoformat(f.getPath().getParent().getName().partition("=")[2]) for f in found)
+
+
 def clear_dates(spark: SparkSession, path: str, column: str, days: list[dt.date], schema: StructType) -> None:
     """Leave no rows in the folders of ``days``; folders that do not exist stay so."""
     fs_path = spark._jvm.org.apache.hadoop.fs.Path

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from spokes.plans import feeds, publish
-from spokes.plans.purchases import load_purchases
+from spokes.plans.purchases import facts_frame, load_deduped, load_purchases, settled_frame
+from spokes.plans.sales import daily_brand_revenue_frame
 from spokes.sources import versions
 
 
@@ -100,6 +101,45 @@ def test_daily_runs_rebuild_the_batch_load(spark, tiny, scratch):
     assert current.exceptAll(merged).count() == 0 and merged.exceptAll(current).count() == 0
 
 
+def test_daily_purchase_runs_with_stops_equal_the_full_report(spark, tiny, scratch, monkeypatch):
+    start = dt.date(2025, 6, 20)
+    days = [start + dt.timedelta(days=i) for i in range(6)]
+    found = spark.read.parquet(f"{tiny}/purchases.parquet").where(F.to_date("received_at").between(days[0], days[-1]))
+    # Made-up corrections on the last day: the status changes, and for every second purchase the day too.
+    changed = found.where("purchase_id % 3 = 0 and received_at < '2025-06-24'").withColumns({
+        "received_at": F.lit("2025-06-25 12:00:00").cast("timestamp"), "order_status": F.lit(" APPROVED"),
+        "purchased_at": F.expr("purchased_at - make_interval(0, 0, 0, purchase_id % 2)")})
+    found.unionByName(changed).write.parquet(f"{scratch}/in/purchases.parquet")
+    for table in ("products", "brand_aliases"):
+        spark.read.parquet(f"{tiny}/{table}.parquet").write.parquet(f"{scratch}/in/{table}.parquet")
+
+    write, out = publish.sinks.replace_partitions, f"{scratch}/out"
+
+    def stop_before_the_report(rows, path, *args):
+        if path.endswith("/report"):
+            raise KeyboardInterrupt
+        write(rows, path, *args)
+
+    for day in days[:-1]:
+        publish.daily_purchase_run(spark, f"{scratch}/in", day, out)
+    monkeypatch.setattr(publish.sinks, "replace_partitions", stop_before_the_report)
+    try:
+        publish.daily_purchase_run(spark, f"{scratch}/in", days[-1], out)
+    except KeyboardInterrupt:
+        pass
+    monkeypatch.undo()
+    last = publish.daily_purchase_run(spark, f"{scratch}/in", days[-1], out).collect()
+    publish.daily_purchase_run(spark, f"{scratch}/in", days[1], out)  # an earlier date once more
+    assert sorted(last, key=str) == sorted(publish.daily_purchase_run(spark, f"{scratch}/in", days[-1], out).collect(), key=str)
+
+    settled = settled_frame(spark.read.parquet(f"{scratch}/in/purchases.parquet"))
+    current = spark.read.parquet(f"{out}/current").drop("purchase_date")
+    assert current.count() == settled.count() > 10 and current.exceptAll(settled).isEmpty()
+    want = daily_brand_revenue_frame(facts_frame(settled, load_deduped(spark, tiny)))
+    report = spark.read.parquet(f"{out}/report").select(*want.columns)
+    assert report.exceptAll(want).isEmpty() and want.exceptAll(report).isEmpty()
+
+
 def test_jdbc_round_trip_is_lossless(spark, tiny):
     back = publish.load_catalog_jdbc(spark, tiny)
     full = feeds.load_feed(spark, tiny)

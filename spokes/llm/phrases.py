@@ -34,7 +34,7 @@ ENDS = frozenset(b".,;:!?\n\x0b\x0c\r")
 #: Places in the table of possible words and pairs, and places sent in one row.
 PLACES, ROW = 1 << 24, 1 << 18
 #: Bytes of text that are taken apart together.
-PART = 1 << 24
+PART = 1 << 22
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,7 +73,7 @@ class Tokens:
     def places(self) -> tuple[np.ndarray, np.ndarray]:
         """Table place of every token and of every pair of neighbours."""
         pairs = _mixed(_mixed(self.hash[:-1]) + self.hash[1:])
-        return (self.hash % np.uint64(PLACES)).astype(np.int64), (pairs % np.uint64(PLACES)).astype(np.int64)
+        return (self.hash % np.uint64(PLACES)).astype(np.int32), (pairs % np.uint64(PLACES)).astype(np.int32)
 
 
 def possible_places(texts: DataFrame, least: int) -> np.ndarray:
@@ -90,8 +90,8 @@ def possible_places(texts: DataFrame, least: int) -> np.ndarray:
             for lang, text in _parts(batch):
                 tokens = Tokens(lang, text)
                 one, two = tokens.places()
-                found = np.bincount(np.concatenate([one[tokens.word], two[tokens.word[:-1] & tokens.word[1:]]]), minlength=PLACES)
-                total = np.minimum(found + total, top).astype(np.uint8)
+                places, n = np.unique(np.concatenate([one[tokens.word], two[tokens.word[:-1] & tokens.word[1:]]]), return_counts=True)
+                total[places] = np.minimum(total[places] + n, top)
         for start in range(0, PLACES, ROW):
             yield pa.record_batch({"start": [start], "counts": [total[start:start + ROW].tobytes()]})
 
@@ -111,14 +111,14 @@ def possible_places(texts: DataFrame, least: int) -> np.ndarray:
     return possible
 
 
-def text_suffixes(lang: str, text: bytes, possible: np.ndarray, longest: int) -> Counter:
-    """Counts of the text's suffixes of 1 to ``longest`` words, each cut where nothing frequent can follow.
+def text_suffixes(lang: str, text: bytes, possible: np.ndarray, longest: int) -> tuple[list[bytes], list[int]]:
+    """The text's suffixes of 1 to ``longest`` words, each cut where nothing frequent can follow, and their counts.
 
     The suffix "" stands for every word, so its count is the number of words.
     """
     tokens = Tokens(lang, text)
     if not len(tokens.texts):
-        return Counter()
+        return [], []
     one, two = tokens.places()
     starts = tokens.word & possible[one]
     goes_on = np.append(starts[:-1] & starts[1:] & possible[two], False)
@@ -131,10 +131,8 @@ def text_suffixes(lang: str, text: bytes, possible: np.ndarray, longest: int) ->
         reached[at] = goes_on[np.minimum(at + depth, len(goes_on) - 1)]
     at = np.flatnonzero(length)
     _, first, n = np.unique(path[at], return_index=True, return_counts=True)
-    found = Counter({b"": int(tokens.word.sum())})
-    for start, size, count in zip(at[first].tolist(), length[at[first]].tolist(), n.tolist()):
-        found[b" ".join(tokens.texts[start:start + size])] += count
-    return found
+    suffixes = [b" ".join(tokens.texts[start:start + size]) for start, size in zip(at[first].tolist(), length[at[first]].tolist())]
+    return [b"", *suffixes], [int(tokens.word.sum()), *n.tolist()]
 
 
 def parted_by_prefix(suffixes: DataFrame, longest: int, budget: int) -> DataFrame:
@@ -188,10 +186,9 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, budget: int = 200_0
         table = np.unpackbits(np.frombuffer(possible, np.uint8)).astype(bool)
         for batch in batches:
             for lang, text in _parts(batch):
-                found = text_suffixes(lang, text, table, longest)
-                yield pa.record_batch([pa.array([lang] * len(found), pa.string()),
-                                       pa.array(found.keys(), pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())],
-                                      ["lang", "suffix", "n"])
+                found, n = text_suffixes(lang, text, table, longest)
+                yield pa.record_batch([pa.array([lang] * len(n), pa.string()), pa.array(found, pa.binary()).cast(pa.string()),
+                                       pa.array(n, pa.int64())], ["lang", "suffix", "n"])
 
     found = materialize(texts.mapInArrow(suffixes, "lang string, suffix string, n long")
                         .groupBy("lang", "suffix").agg(F.sum("n").alias("n")))

@@ -59,6 +59,9 @@ def test_empty_table(spark):
 
 def test_suffixes_end_where_nothing_frequent_follows():
     everything = np.ones(phrases.PLACES, bool)
-    assert phrases.text_suffixes("en", b"b a b, a b", everything, 2) == {b"": 5, b"b a": 1, b"a b": 2, b"b": 2}
-    assert phrases.text_suffixes("en", b"b a b, a b", ~everything, 2) == {b"": 5}
-    assert not phrases.text_suffixes("en", b"", everything, 2)
+
+    def found(text, possible):
+        return dict(zip(*phrases.text_suffixes("en", text, possible, 2)))
+
+    assert found(b"b a b, a b", everything) == {b"": 5, b"b a": 1, b"a b": 2, b"b": 2}
+    assert found(b"b a b, a b", ~everything) == {b"": 5} and found(b"", everything) == {}

@@ -19,23 +19,82 @@ from pyspark.sql import functions as F
 
 from spokes.llm.arrow import map_columns
 
-#: What a page doesn't show.  A head without an end tag ends before the first thing that cannot stand in a head.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(noscript|template|head)\b[^>]*>.*?</\2\s*>"
-                    r"|<head\b[^>]*>(?:\s*+(?:<!--.*?-->|<(title|script|style|noscript|template)\b[^>]*>.*?</\3\s*>"
-                    r"|<(?:base|link|meta)\b[^>]*>))*+", re.S | re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
+#: Elements that a page doesn't show, what a head may hold, and a title.
+HIDDEN = re.compile(r"<!--|<(script|style|noscript|template|head)\b[^>]*>", re.I)
+IN_HEAD = re.compile(r"\s*+(?:<!--|<(title|script|style|noscript|template)\b[^>]*>|<(?:base|link|meta)\b[^>]*>)", re.I)
+TITLE = re.compile(r"<title\b[^>]*>", re.I)
+END = {name: re.compile(f"</{name}\\s*>", re.I) for name in ("title", "script", "style", "noscript", "template", "head")}
+END[None] = re.compile("-->")
 BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav"
                    r"|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", re.I)
+LINK = re.compile(r"<a\b[^>]*>", re.I)
+HREF = re.compile(r"""\bhref\s*=\s*["']?([^"'\s>]+)""", re.I)
 TEXT = re.compile("text/(html|plain)|application/xhtml", re.I)
 CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 
 
+class Page:
+    """An HTML page.  Every search for an end runs once past each place, so the time is linear in the page's length."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.tags_end = text.rfind(">") + 1  # no tag is complete behind it
+        self.endless: set[str | None] = set()
+
+    def end_of(self, name: str | None, start: int) -> int | None:
+        """Where the element (None: comment) that was opened before ``start`` ends."""
+        found = None if name in self.endless else END[name].search(self.text, start)
+        if not found:
+            self.endless.add(name)  # then there is none further on either
+        return found and found.end()
+
+    def head_end(self, at: int) -> int:
+        """A head without an end tag ends before the first thing that cannot stand in a head."""
+        while part := IN_HEAD.match(self.text, at, self.tags_end):
+            single = part[1] is None and not part[0].endswith("<!--")
+            end = part.end() if single else self.end_of(part[1] and part[1].lower(), part.end())
+            if end is None:
+                break
+            at = end
+        return at
+
+    def shown(self) -> str:
+        """The page without comments and hidden elements; unclosed comments, scripts and styles reach to the end."""
+        parts, at, search = [], 0, 0
+        while opened := HIDDEN.search(self.text, search, self.tags_end):
+            name = opened[1] and opened[1].lower()
+            end = self.end_of(name, opened.end())
+            if end is None and name == "head":
+                end = self.head_end(opened.end())
+            if end is None and name in ("noscript", "template"):
+                search = opened.end()
+                continue
+            parts.append(self.text[at:opened.start()])
+            if end is None:
+                return "".join(parts)
+            at = search = end
+        behind = max(at, self.tags_end)
+        return "".join([*parts, self.text[at:behind], self.text[behind:].partition("<!--")[0]])
+
+    def title(self) -> str | None:
+        opened = TITLE.search(self.text, 0, self.tags_end)
+        end = opened and re.compile("</title", re.I).search(self.text, opened.end())
+        return self.text[opened.end():end.start()] if end else None
+
+    def links(self) -> list[str]:
+        return [href[1] for tag in LINK.findall(self.text, 0, self.tags_end) if (href := HREF.search(tag))]
+
+
+def without_tags(pattern: re.Pattern, instead: str, text: str) -> str:
+    end = text.rfind(">") + 1
+    return pattern.sub(instead, text[:end]) + text[end:]
+
+
 def plain_text(page: str) -> str:
     """Visible text of an HTML page: one line per block, white space within a line as one space."""
-    shown = html.unescape(TAG.sub("", BREAK.sub("\x00", HIDDEN.sub("", page))))
+    shown = html.unescape(without_tags(TAG, "", without_tags(BREAK, "\x00", Page(page).shown())))
     return "\n".join(line for part in shown.split("\x00") if (line := " ".join(part.split())))
 
 
@@ -137,12 +196,13 @@ def derive(source: dict[str, str], block: bytes) -> list[dict[str, str | int]]:
     status, headers, payload = parse_http(block)
     content = decoded(headers, payload) if is_text(headers) else None
     text = payload_text(headers, content) if content is not None else None
-    page = content.decode("utf-8", "replace") if text is not None else ""
-    title = TITLE.search(page)
+    page = Page(content.decode("utf-8", "replace") if text is not None else "")
+    title = page.title()
     fields = [("http-status", status), *((f"http-header-{k}", v) for k, v in headers),
               ("source-block-digest", source.get("WARC-Block-Digest") or digest(block)),
               ("source-payload-digest", source.get("WARC-Payload-Digest") or digest(payload)),
-              *([("title", html.unescape(title[1]))] if title else []), *(("outlink", html.unescape(u)) for u in LINK.findall(page))]
+              *([("title", html.unescape(title))] if title is not None else []),
+              *(("outlink", html.unescape(u)) for u in page.links())]
     about = "".join(f"{k}: {' '.join(v.split())}\r\n" for k, v in fields)
     made = [_record("metadata", source, "application/warc-fields", about)]
     return made + ([_record("conversion", source, "text/plain; charset=utf-8", text)] if text is not None else [])

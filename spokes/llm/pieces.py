@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from spokes.llm.arrow import map_columns
-from spokes.llm.words import Encoded
+from spokes.llm.words import Encoded, in_parts
 from spokes.sources.tables import read_table
 
-SPACE = "▁"  # stands for a space in pieces
-WORD = re.compile(" +[^ ]*")
+SPACE = "▁"  # stands for a space in pieces, and reads as one in texts
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Most characters of a short word, and the rank of a pair that makes no piece.
 SHORT, NEVER = 64, float("inf")
 
@@ -48,7 +48,6 @@ class PieceEncoder:
 
     def encode_word(self, word: str) -> bytes:
         """Ids of a word that begins with a space; a long one is cut where no piece has both neighbours."""
-        word = word.replace(" ", SPACE)
         if len(word) <= SHORT:
             return self.serialized(self.join_short(word))
         start, out = 0, []
@@ -110,27 +109,34 @@ class PieceEncoder:
     def learn(self, words: set[str]) -> int:
         """Encode new words and check them against the library; returns how many it has otherwise."""
         new, off = sorted(word for word in words if word not in self.words), 0
-        self.words.make_room(len(new))
-        for word, found in zip(new, self.library.encode(["." + w for w in new], num_threads=1)):
-            right = self.serialized(found[self.lead:])
-            off += self.words[word] != right
-            self.words[word] = right
+        for start in range(0, len(new), 20_000):
+            some = new[start:start + 20_000]
+            for word, found in zip(some, self.library.encode(["." + w for w in some], num_threads=1)):
+                right = self.serialized(found[self.lead:])
+                off += self.encode_word(word) != right
+                self.words.add(word, right)
         return off
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text between the begin and end ids."""
         ends = (np.array([i], "<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
-        body = b"".join(map(self.words.__getitem__, WORD.findall(" " + text))) if text else b""
+        body = b"".join(map(self.words.__getitem__, words_of(text))) if text else b""
         return np.frombuffer(body.join(ends), "<u4")
 
 
+def words_of(text: str) -> list[str]:
+    """The text's words, each with the spaces before it; the first one has one more."""
+    return WORD.findall(SPACE + text.replace(" ", SPACE))
+
+
 @functools.lru_cache(1)
 def piece_encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id_col, token_ids, decoded, words_corrected) for every row of ``docs``.
+def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
+                 decode: bool = False) -> DataFrame:
+    """(id_col, token_ids, words_corrected) for every row of ``docs``, and ``decoded`` on request.
 
     ``token_ids`` is binary, little-endian unsigned 32-bit integers with begin and end ids.
     ``decoded`` is the text that the library makes of them.  ``words_corrected`` counts the
@@ -141,16 +147,19 @@ def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id",
         model = file.read()
 
     def run(c: dict[str, list]) -> dict[str, list]:
-        encoder, ids, decoded = piece_encoder(model), [], []
-        off = encoder.learn({word for text in c["text"] if text for word in WORD.findall(" " + text)})
-        for text in c["text"]:
-            ids.append(encoder.encode(text))
-            decoded.append(encoder.library.decode(ids[-1].tolist()))
-        return {"id": c["id"], "ids": [i.tobytes() for i in ids], "decoded": decoded, "off": [off] * len(ids)}
+        encoder, ids, decoded, off = piece_encoder(model), [], [], 0
+        for texts in in_parts(c["text"]):
+            off += encoder.learn({word for text in texts if text for word in words_of(text)})
+            for text in texts:
+                made = encoder.encode(text)
+                ids.append(made.tobytes())
+                if decode:
+                    decoded.append(encoder.library.decode(made.tolist()))
+        return {"id": c["id"], "ids": ids, "off": [off] * len(ids)} | ({"decoded": decoded} if decode else {})
 
     kind = docs.schema[id_col].dataType.simpleString()
     return map_columns(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), run,
-                       f"`{id_col}` {kind}, token_ids binary, decoded string, words_corrected long")
+                       f"`{id_col}` {kind}, token_ids binary, words_corrected long" + ", decoded string" * decode)
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -160,6 +169,6 @@ def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | Non
 
 def digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_and_decode(docs, model).select(
+    return encode_texts(docs, model, decode=True).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), "words_corrected")

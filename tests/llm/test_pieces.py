@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from spokes.llm import pieces
+from spokes.llm import pieces, words
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -19,15 +19,25 @@ def encoder():
 def test_agenda_alone_gives_the_ids_of_the_library(encoder):
     library, rng = SentencePieceProcessor(model_file=FILE), random.Random(2)
     texts = [None, "", " ", "  a  b ", "a\nb\n", "<s> </s> <0x41> <unk>", "你好 \U0001f600 ▁x", "don't é",
-             "ab" * 3000, "x " * 3000, "\x00 \r\n\t"]
+             "ab" * 3000, "x " * 3000, "\x00 \r\n\t",
+             "▁ ▁", "▁", " ▁a▁ b", "▁▁  ▁c ▁"]
     texts += ["".join(rng.choices("aeinrst hl\n.,_1éü", k=80)) for _ in range(300)]
     for text in texts:
         assert encoder.encode(text).tolist() == [1, *library.encode(text or ""), 2]
-    assert encoder.learn({" new", " wordsé", "  two", " "}) == 0
+    for text in ["".join(rng.choices("ab ▁\n", k=12)) for _ in range(300)]:
+        assert encoder.encode(text).tolist() == [1, *library.encode(text), 2]
+    assert encoder.learn({"▁new", "▁wordsé", "▁▁two", "▁"}) == 0
     for text in texts[11:]:
         assert encoder.join(text[:60]) == encoder.join_short(text[:60])
 
 
+def test_word_store_is_bounded():
+    store = words.Encoded(str.encode, most=5_000)
+    for i in range(1_000):
+        assert store[f"w{i}"] == f"w{i}".encode() and sum(len(w) * 2 + words.ENTRY for w in store) <= 5_000
+    assert [t for part in words.in_parts(["x" * words.PART, None, "a" * words.PART, "b"]) for t in part][1::2] == [None, "b"]
+
+
 def test_table(spark, odd):
     library = SentencePieceProcessor(model_file=FILE)
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
@@ -43,5 +53,5 @@ def test_table(spark, odd):
 def test_odd_rows(spark):
     # Invented rows: repeated, without id, a clashing column.
     docs = spark.createDataFrame([(1, "a", 1), (1, "a", 1), (None, None, 2)], "doc_id long, text string, decoded long")
-    assert sorted(map(str, (r.decoded for r in pieces.encode_and_decode(docs, FILE).collect()))) == ["", "a", "a"]
-    assert pieces.encode_and_decode(docs.limit(0), FILE).count() == 0
+    assert sorted(map(str, (r.decoded for r in pieces.encode_texts(docs, FILE, decode=True).collect()))) == ["", "a", "a"]
+    assert pieces.encode_texts(docs.limit(0), FILE).count() == 0

@@ -42,3 +42,10 @@ def test_odd_rows_and_single_documents(spark, scratch, rows, monkeypatch):
             if r.doc_id in block.ids:
                 one = ts.document_tokens(block.ids, block.offsets, bytes(block.frames), r.doc_id, bytes(raw), width)
                 assert one.astype("<u4").tobytes() == bytes(r.token_ids)
+
+
+def test_small_tables_get_a_dictionary(spark, tiny, scratch):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet")
+    ts.write_tokens(docs.selectExpr("doc_id", "left(text, 300) AS text"), scratch, FILE, 2)
+    raw = bytes(spark.read.parquet(f"{scratch}/dictionary").first().dictionary)
+    assert 256 <= len(raw) < ts.DICTIONARY_BYTES and ts.read_tokens(spark, scratch).count() == docs.count()

@@ -53,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, token_ids, n_tokens): little-endian 32-bit ids with begin and end ids."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return pieces.encode_and_decode(docs, model).select(
+    return pieces.encode_texts(docs, model).select(
         "doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"))
 
 

@@ -6,9 +6,9 @@ their first words; a first word with too many suffixes for the memory budget is
 further by its second word, and so on.  Each group of such prefixes builds its subtrees on
 its own, and a phrase's count is the total of the leaves below its node.
 
-Most suffixes hold no phrase that is frequent enough.  A first pass adds up how often
-words and pairs of words occur, in a table of fixed size in which some share a place.  A
-place below the least count rules out all that fall on it, so suffixes end there.
+Most suffixes hold no phrase that is frequent enough.  A first pass adds up how often runs
+of each length occur, in tables of fixed size in which some share a place.  A place below
+the least count rules out all that fall on it, so suffixes end there.
 """
 
 from __future__ import annotations
@@ -31,8 +31,10 @@ from spokes.sources.tables import read_table
 #: Words, and the characters that end a piece of text.
 TOKEN = re.compile(rb"[^\t .,;:!?\n-\r]+|[.,;:!?\n-\r]")
 ENDS = frozenset(b".,;:!?\n\x0b\x0c\r")
-#: Places in the table of possible words and pairs, and places sent in one row.
-PLACES, ROW = 1 << 24, 1 << 18
+#: Places in the table of each length, and places sent in one row.
+PLACES, ROW = 1 << 23, 1 << 18
+#: Suffixes that a task adds up before it sends them on.
+MOST_SUFFIXES = 300_000
 #: Bytes of text that are taken apart together.
 PART = 1 << 22
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -70,29 +72,31 @@ class Tokens:
         self.word = np.fromiter((token[0] not in ENDS for token in index), bool, len(index))[order]
         self.hash = hashes[order]
 
-    def places(self) -> tuple[np.ndarray, np.ndarray]:
-        """Table place of every token and of every pair of neighbours."""
-        pairs = _mixed(_mixed(self.hash[:-1]) + self.hash[1:])
-        return (self.hash % np.uint64(PLACES)).astype(np.int32), (pairs % np.uint64(PLACES)).astype(np.int32)
+    def runs(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For 1 to ``longest`` words: hash and table place of the run from each token, and whether all are words of a piece."""
+        path, whole = _mixed(self.hash), self.word
+        for words in range(1, longest + 1):
+            if words > 1:
+                path, whole = _mixed(path[:-1] + self.hash[words - 1:]), whole[:-1] & self.word[words - 1:]
+            yield path, (path % np.uint64(PLACES)).astype(np.int32) + (words - 1) * PLACES, whole
 
 
-def possible_places(texts: DataFrame, least: int) -> np.ndarray:
-    """For each place, whether the words and pairs that fall on it occur ``least`` times together.
+def possible_places(texts: DataFrame, longest: int, least: int) -> np.ndarray:
+    """For each place, whether the runs that fall on it occur ``least`` times together.
 
-    A task sends one table of counts, which stop at ``least``, so it fits one byte a place (a
+    A task sends its tables of counts, which stop at ``least``, so it fits one byte a place (a
     greater ``least`` stops at 255 and rules out less).  The driver gets one bit a place.
     """
     top = min(least, 255)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(PLACES, np.uint8)
+        total = np.zeros(longest * PLACES, np.uint8)
         for batch in batches:
             for lang, text in _parts(batch):
-                tokens = Tokens(lang, text)
-                one, two = tokens.places()
-                places, n = np.unique(np.concatenate([one[tokens.word], two[tokens.word[:-1] & tokens.word[1:]]]), return_counts=True)
-                total[places] = np.minimum(total[places] + n, top)
-        for start in range(0, PLACES, ROW):
+                for _, place, whole in Tokens(lang, text).runs(longest):
+                    places, n = np.unique(place[whole], return_counts=True)
+                    total[places] = np.minimum(total[places] + n, top)
+        for start in range(0, len(total), ROW):
             yield pa.record_batch({"start": [start], "counts": [total[start:start + ROW].tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +109,8 @@ def possible_places(texts: DataFrame, least: int) -> np.ndarray:
             yield pa.record_batch({"start": [start], "possible": [np.packbits(counts >= top).tobytes()]})
 
     tables = texts.mapInArrow(count, "start long, counts binary").repartition("start")
-    possible = np.zeros(PLACES, bool)
-    for row in tables.mapInArrow(add, "start long, possible binary").collect():  # 2 MB in all
+    possible = np.zeros(longest * PLACES, bool)
+    for row in tables.mapInArrow(add, "start long, possible binary").collect():  # a megabyte per length
         possible[row.start:row.start + ROW] = np.unpackbits(np.frombuffer(row.possible, np.uint8))
     return possible
 
@@ -119,16 +123,10 @@ def text_suffixes(lang: str, text: bytes, possible: np.ndarray, longest: int) ->
     tokens = Tokens(lang, text)
     if not len(tokens.texts):
         return [], []
-    one, two = tokens.places()
-    starts = tokens.word & possible[one]
-    goes_on = np.append(starts[:-1] & starts[1:] & possible[two], False)
-    length, path = starts.astype(np.int64), np.where(starts, _mixed(tokens.hash), np.uint64(0))
-    reached = goes_on.copy()
-    for depth in range(1, longest):
-        at = np.flatnonzero(reached)
-        length[at] += 1
-        path[at] = _mixed(path[at] + tokens.hash[at + depth])
-        reached[at] = goes_on[np.minimum(at + depth, len(goes_on) - 1)]
+    length, path, going = np.zeros(len(tokens.texts), np.int64), np.zeros(len(tokens.texts), np.uint64), True
+    for words, (run, place, whole) in enumerate(tokens.runs(longest), 1):
+        going = whole & possible[place] & (going if words == 1 else going[:len(run)])
+        length[:len(run)][going], path[:len(run)][going] = words, run[going]
     at = np.flatnonzero(length)
     _, first, n = np.unique(path[at], return_index=True, return_counts=True)
     suffixes = [b" ".join(tokens.texts[start:start + size]) for start, size in zip(at[first].tolist(), length[at[first]].tolist())]
@@ -180,15 +178,25 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, budget: int = 200_0
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    possible = np.packbits(possible_places(texts, least)).tobytes()
+    possible = np.packbits(possible_places(texts, longest, least)).tobytes()
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.unpackbits(np.frombuffer(possible, np.uint8)).astype(bool)
+        table, counts = np.unpackbits(np.frombuffer(possible, np.uint8)).astype(bool), Counter()
+
+        def sent() -> pa.RecordBatch:
+            lang, suffix = zip(*counts)
+            return pa.record_batch([pa.array(lang, pa.string()), pa.array(suffix, pa.binary()).cast(pa.string()),
+                                    pa.array(counts.values(), pa.int64())], ["lang", "suffix", "n"])
+
         for batch in batches:
             for lang, text in _parts(batch):
-                found, n = text_suffixes(lang, text, table, longest)
-                yield pa.record_batch([pa.array([lang] * len(n), pa.string()), pa.array(found, pa.binary()).cast(pa.string()),
-                                       pa.array(n, pa.int64())], ["lang", "suffix", "n"])
+                for suffix, n in zip(*text_suffixes(lang, text, table, longest)):
+                    counts[lang, suffix] += n
+                if len(counts) > MOST_SUFFIXES:
+                    yield sent()
+                    counts.clear()
+        if counts:
+            yield sent()
 
     found = materialize(texts.mapInArrow(suffixes, "lang string, suffix string, n long")
                         .groupBy("lang", "suffix").agg(F.sum("n").alias("n")))

@@ -58,7 +58,7 @@ def test_empty_table(spark):
 
 
 def test_suffixes_end_where_nothing_frequent_follows():
-    everything = np.ones(phrases.PLACES, bool)
+    everything = np.ones(2 * phrases.PLACES, bool)
 
     def found(text, possible):
         return dict(zip(*phrases.text_suffixes("en", text, possible, 2)))

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
 from spokes.llm.arrow import map_columns
-from spokes.llm.words import Encoded, in_parts
+from spokes.llm.words import Encoded
 from spokes.session import output_dir, ship_package
 from spokes.sources.tables import read_table
 
@@ -46,31 +46,16 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         tokenizer = Tokenizer.from_str(tokenizer_json)
         self.kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.tokenizer = tokenizer
-        self.words = Encoded(lambda word: self.serialized(tokenizer.encode(word, add_special_tokens=False)))
-
-    def serialized(self, encoding: Encoding) -> bytes:
-        return np.array(encoding.ids, self.kind).tobytes()
-
-    @staticmethod
-    def words_of(text: str | None) -> list[str]:
-        return (text or "").replace("\n", " ").split(" ")
-
-    def learn(self, texts: list[str | None]) -> None:
-        """Encode the texts' new words together, which is quicker than one by one."""
-        new = [word for word in {word for text in texts for word in self.words_of(text)} if word not in self.words]
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
-            for word, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.words.add(word, self.serialized(encoding))
+        self.words = Encoded(lambda w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, self.kind).tobytes(),
+                             most=160 << 20)
 
     def encode(self, text: str | None, end_id: int) -> bytes:
-        return b"".join(map(self.words.__getitem__, self.words_of(text))) + np.array([end_id], self.kind).tobytes()
+        words = (text or "").replace("\n", " ").split(" ")
+        return b"".join(map(self.words.__getitem__, words)) + np.array([end_id], self.kind).tobytes()
 
 
 @functools.lru_cache(1)
 def word_encoder(tokenizer_json: str) -> WordEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core
     return WordEncoder(tokenizer_json)
 
 
@@ -121,18 +106,15 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
 
         size = 0
         for batch in batches:
-            doc_ids = iter(batch.column(0).to_pylist())
-            for texts in in_parts(batch.column(1).to_pylist()):
-                encoder.learn(texts)
-                for text, doc_id in zip(texts, doc_ids):
-                    made = encoder.encode(text, end_id)
-                    ids.append(doc_id)
-                    frames.append(press.compress(made))
-                    tokens.append(len(made) // encoder.kind.itemsize)
-                    size += len(frames[-1])
-                    if size >= BLOCK_BYTES:
-                        yield closed()
-                        ids, frames, tokens, size, block = [], [], [], 0, block + 1
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                made = encoder.encode(text.as_py(), end_id)
+                ids.append(doc_id.as_py())
+                frames.append(press.compress(made))
+                tokens.append(len(made) // encoder.kind.itemsize)
+                size += len(frames[-1])
+                if size >= BLOCK_BYTES:
+                    yield closed()
+                    ids, frames, tokens, size, block = [], [], [], 0, block + 1
         if ids:
             yield closed()
 

@@ -1,13 +1,12 @@
 """Mix document sources to target weights by Sainte-Lague apportionment of equal word blocks.
 
 Each source gets a share of the mix by its weight, up to a highest number of passes over
-its documents; what a source cannot take goes to the others by weight.  Sources are dealt
-into shards of bounded size, and each shard's documents, in an order drawn from a seed, are
-cut into blocks of equal word counts.  The Sainte-Lague method hands out one block per
-quotient target / 1, / 3, / 5, ... from the highest down to the quotient that the block size
-sets.  A shard so gets its target in blocks, rounded to the nearest whole number, without a
-count over all shards.  The quota is filled with whole passes over the shard and then with
-its first blocks in the seeded order.
+its documents; what a source cannot take goes to the others by weight.  Documents are dealt
+into shards of bounded size, a small source into few of them, and what a shard holds of a
+source is cut into blocks of equal word counts.  The Sainte-Lague method then gives the
+shard's blocks to its sources one by one, each to the highest quotient of a source's target
+by 1, 3, 5, ...  A quota is filled with whole passes over the source's documents in the shard
+and then with its first blocks in an order drawn from a seed.
 """
 
 from __future__ import annotations
@@ -49,6 +48,25 @@ def source_targets(sources: DataFrame, share: float = 1.5, passes: float = 2.0)
             .drop("level"))
 
 
+def block_quotas(parts: DataFrame) -> DataFrame:
+    """Add ``quota`` to a table of ``shard``, ``source`` and ``claim``, a target in blocks.
+
+    A shard gives out the sum of its claims, rounded.  Blocks that a source gets in any case are
+    counted at once, so that only about two quotients a source are sorted.  Ties go to the source
+    first by code point.
+    """
+    shard = Window.partitionBy("shard")
+    seats, rivals = F.floor(F.sum("claim").over(shard) + 0.5), F.count(F.lit(1)).over(shard)
+    part = F.coalesce(F.try_divide("claim", F.sum("claim").over(shard)), F.lit(0.0))
+    reach = lambda blocks: F.floor(F.greatest(F.lit(0.0), blocks) * part + 0.5)
+    bounds = (parts.withColumn("seats", seats).withColumn("sure", F.greatest(F.lit(0), reach(seats - rivals / 2) - 1))
+              .withColumn("most", reach(seats + rivals / 2) + 1).withColumn("left", F.col("seats") - F.sum("sure").over(shard)))
+    rank = F.row_number().over(shard.orderBy(F.desc("quotient"), F.col("source").asc_nulls_last(), "block"))
+    return (bounds.withColumn("block", F.explode(F.sequence(F.col("sure") + 1, "most")))
+            .withColumn("quotient", F.col("claim") / (2 * F.col("block") - 1)).withColumn("rank", rank)
+            .groupBy("shard", "source").agg((F.first("sure") + F.count_if(F.col("rank") <= F.col("left"))).alias("quota")))
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, passes: float = 2.0, seed: int = 42,
                 block_words: int = 50, shard_words: int = 1_000_000) -> DataFrame:
     """Add ``source_size``, ``target`` (both the source's) and ``taken`` to each document.
@@ -60,24 +78,35 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, passes:
     Documents without words take part with 0.  Rows without an id and repeated rows count as
     rows of their own.  The same seed gives the same mix.
     """
-    totals = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = materialize(source_targets(
+    volume = F.sum(F.greatest("size", F.lit(1)))  # bounds a shard's rows as well as its words
+    totals = docs.groupBy("source").agg(F.sum("size").alias("source_size"), volume.alias("__volume"))
+    targets = source_targets(
         lookup_join(totals, weights.select("source", F.col("weight").cast("double").alias("weight")),
-                    ["source"], how="inner", null_safe=True), share, passes))
-    placed = lookup_join(docs, targets.select("source", "source_size", "target"), ["source"], "inner", null_safe=True)
+                    ["source"], how="inner", null_safe=True), share, passes)
+    shards = F.ceil(F.sum("__volume").over(Window.partitionBy(F.lit(0))) / shard_words)
+    # A source goes to so many shards that it has a twentieth of a shard in each, from a shard of its own on.
+    spread = F.least("__shards", F.greatest(F.lit(1), F.floor(F.col("__volume") * 20 / shard_words)))
+    targets = materialize(targets.withColumn("__shards", shards).withColumn("__spread", spread))
+    placed = lookup_join(docs, targets.select("source", "source_size", "target", "__shards", "__spread"),
+                         ["source"], "inner", null_safe=True)
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    shards = F.ceil(F.greatest("source_size", F.lit(1)) / shard_words)
-    shard = Window.partitionBy("source", "__shard")
-    order = shard.orderBy("__draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words, ratio = F.col("__words"), F.col("target") / F.greatest("source_size", F.lit(1))
-    quota = F.floor(ratio * F.col("__blocks") + 0.5)
-    whole, cut = F.floor(quota / F.col("__blocks")), F.pmod(quota, F.col("__blocks")) * words / F.col("__blocks")
-    extra = F.greatest(F.lit(0), F.least("size", F.floor(cut) - (F.col("__end") - F.col("size"))))
-    return (placed.withColumn("__draw", draw).withColumn("__shard", F.pmod(F.xxhash64("__draw"), shards))
-            .withColumn("__end", F.sum("size").over(order)).withColumn("__words", F.sum("size").over(shard))
-            .withColumn("__blocks", F.greatest(F.lit(1), F.round(words / block_words)).cast("long"))
+    shard = F.pmod(F.xxhash64("source") + F.pmod(F.xxhash64("__draw"), "__spread"), "__shards")
+    placed = placed.withColumn("__draw", draw).withColumn("__shard", shard).drop("__shards", "__spread")
+
+    blocks = F.greatest(F.lit(1), F.round(F.sum("size") / block_words)).cast("long")
+    ratio = F.first("target") / F.greatest(F.first("source_size"), F.lit(1))
+    parts = materialize(placed.groupBy(F.col("__shard").alias("shard"), "source")
+                        .agg(F.sum("size").alias("__words"), blocks.alias("__blocks"), (ratio * blocks).alias("claim")))
+    quotas = lookup_join(parts.drop("claim"), block_quotas(parts.select("shard", "source", "claim")), ["shard", "source"],
+                         "inner", null_safe=True).withColumnsRenamed({"shard": "__shard", "quota": "__quota"})
+    order = Window.partitionBy("source", "__shard").orderBy("__draw", "doc_id", "size")
+    before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
+    quota = F.least("__quota", F.floor(passes * F.col("__blocks")))
+    whole, cut = F.floor(quota / F.col("__blocks")), F.pmod(quota, F.col("__blocks")) * F.col("__words") / F.col("__blocks")
+    extra = F.greatest(F.lit(0), F.least("size", F.floor(cut) - F.col("__before")))
+    return (lookup_join(placed.withColumn("__before", before), quotas, ["source", "__shard"], "inner", null_safe=True)
             .withColumn("taken", (whole * F.col("size") + extra).cast("long"))
-            .drop("__draw", "__shard", "__end", "__words", "__blocks"))
+            .drop("__draw", "__shard", "__before", "__words", "__blocks", "__quota"))
 
 
 def alternating_weights(docs: DataFrame, turns: tuple[int, ...] = TURNS) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,20 +35,47 @@ from spokes.sources.tables import read_table
 SAMPLE_DOCS, SAMPLE_BYTES, DICTIONARY_BYTES = 400, 16_384, 65_536
 #: Bytes of frames after which a block ends.
 BLOCK_BYTES = 4 << 20
+LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+LETTERS, RUNS = re.compile(f"[{LATIN}]+"), re.compile(f"[{LATIN}]+|[0-9]|[^{LATIN}0-9]+")
 
 
 class WordEncoder:
     """Encodes texts as serialized ids, word by word.
 
     For tokenizers that never join characters across a space or a line feed: the ids of a text
-    are then those of its words in a row, and a frequent word is encoded once.
+    are then those of its words in a row, and a frequent word is encoded once.  If the tokenizer
+    also parts letters, digits and marks, a new word is put together from its runs of these, and
+    runs of Latin letters go straight to the merge model, which takes a third of the time.
     """
 
     def __init__(self, tokenizer_json: str):
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words = Encoded(lambda w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, self.kind).tobytes(),
-                             most=160 << 20)
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.words = Encoded(self.encode_word, most=160 << 20)
+        if self.parts("ab cd") != ["ab", "cd"]:
+            raise ValueError("the tokenizer joins characters across spaces")
+        # An apostrophe may belong to the letters after it, and the tokenizer's own marks stay whole.
+        own = "|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.whole = re.compile(f"'|[^\\x00-\\x7F{LATIN}]" + (f"|(?i:{own})" if own else ""))
+        self.by_runs = self.parts("ab1c,2;d") == ["ab", "1", "c", ",", "2", ";", "d"]
+        # Each letter as the merge model gets it.
+        self.letters = {code: "".join(self.parts(chr(code))) for code in range(256) if LETTERS.fullmatch(chr(code))}
+
+    def parts(self, text: str) -> list[str]:
+        """The text as the tokenizer normalizes and splits it before merging."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def encode_word(self, word: str) -> bytes:
+        if self.by_runs and not self.whole.search(word):
+            if LETTERS.fullmatch(word):
+                return np.array([t.id for t in self.model.tokenize(word.translate(self.letters))], self.kind).tobytes()
+            runs = RUNS.findall(word)
+            if len(runs) > 1:
+                return b"".join([self.words[run] for run in runs])
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
 
     def encode(self, text: str | None, end_id: int) -> bytes:
         words = (text or "").replace("\n", " ").split(" ")

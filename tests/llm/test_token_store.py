@@ -1,9 +1,10 @@
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from spokes.llm import token_store as ts
 
@@ -19,6 +20,21 @@ def test_words_give_the_ids_of_the_text():
         assert np.frombuffer(encoder.encode(text, 2), encoder.kind).tolist() == want
 
 
+def test_random_words_give_the_ids_of_the_text():
+    tokenizer, rng = Tokenizer.from_file(FILE), random.Random(4)
+    encoder = ts.WordEncoder(open(FILE, encoding="utf-8").read())
+    signs = "abtsST'ÉéßÿÀ×÷ªµº09,.<|>_-\x1f\u0301ſKİ中" + "eantr" * 6
+    for _ in range(3000):
+        text = " ".join("".join(rng.choices(signs, k=rng.randint(0, 9))) for _ in range(4))
+        want = tokenizer.encode(text, add_special_tokens=False).ids + [2]
+        assert np.frombuffer(encoder.encode(text, 2), encoder.kind).tolist() == want, text
+
+
+def test_tokenizers_that_join_words_are_refused():
+    with pytest.raises(ValueError):
+        ts.WordEncoder(Tokenizer(models.BPE()).to_str())
+
+
 def test_table_round_trip(spark, tiny, scratch):
     got = ts.stored_documents(spark, tiny, out_dir=scratch).collect()
     tokenizer, start = Tokenizer.from_file(FILE), 0

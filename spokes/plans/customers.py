@@ -125,3 +125,26 @@ def customer_purchase_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
         .select("customer_id", "purchases",
                 (days_between(F.col("last_at"), F.col("first_at")) / (F.col("purchases") - 1))
                 .alias("avg_gap_days"), "max_gap_days"))
+
+
+def brand_switching(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Moves of customers from the brand of one purchase to the brand of their next one.
+
+    Moves inside a customer's day and moves to the customer's next day are found apart, so that
+    one very active customer never lands in a single task.
+    """
+    facts = customer_facts(spark, sf_dir).where(F.col("brand").isNotNull()).select(
+        "customer_id", "purchase_date", "purchased_at", "purchase_id", "brand")
+    order = F.struct("purchased_at", "purchase_id")
+    day = Window.partitionBy("customer_id", "purchase_date").orderBy("purchased_at", "purchase_id")
+    within = facts.select("customer_id", F.col("brand").alias("from_brand"), F.lead("brand").over(day).alias("to_brand"))
+    daily = facts.groupBy("customer_id", "purchase_date").agg(
+        F.min_by("brand", order).alias("first_brand"), F.max_by("brand", order).alias("last_brand"))
+    next_day = Window.partitionBy("customer_id").orderBy("purchase_date")
+    across = daily.select("customer_id", F.col("last_brand").alias("from_brand"),
+                          F.lead("first_brand").over(next_day).alias("to_brand"))
+    moves = (within.unionByName(across).where(F.col("to_brand").isNotNull())
+             .groupBy("from_brand", "to_brand", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("from_brand", "to_brand").agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("customers")))
+    # One row per pair of brands: a small table.
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_brand")))

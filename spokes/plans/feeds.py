@@ -21,8 +21,9 @@ from spokes.functions.csvline import split_fields, strip_bom, strip_trailing_cr
 from spokes.functions.rules import ratio, violations
 from spokes.functions.text import blank_to_null
 from spokes.functions.time import month_start, utc_date
+from spokes.operators.dedupe import first_per_key
 from spokes.operators.joins import lookup_join
-from spokes.plans.catalog import canonical_brand, catalog_rules
+from spokes.plans.catalog import canonical_brand, catalog_rules, clean_descriptions, clean_frame
 from spokes.session import output_dir
 from spokes.sources import sinks, tables, versions
 from spokes.sources.tables import PRODUCT_COLUMNS
@@ -77,18 +78,22 @@ def parsed_frame(lines: DataFrame) -> DataFrame:
 
 def typed_frame(parsed: DataFrame) -> DataFrame:
     """Strictly typed ok rows with ``cast_errors`` naming the columns that failed."""
-    ok = parsed.where(F.col("status") == "ok")
+    return typed_lines(parsed.where(F.col("status") == "ok"))
+
+
+def typed_lines(parsed: DataFrame, *more: str) -> DataFrame:
+    """The columns of ``typed_frame``, and ``more``, for lines of any status."""
     t = {c: blank_to_null(F.col(c)) for c in HEADER}
     pid, lp, sc = (strict_bigint(t["product_id"]), strict_money(t["list_price"]),
                    strict_money(t["standard_cost"]))
     errors = F.concat_ws(",", cast_failure("product_id", t["product_id"], pid),
                          cast_failure("list_price", t["list_price"], lp),
                          cast_failure("standard_cost", t["standard_cost"], sc))
-    return ok.select(*LINE_KEY, pid.alias("product_id"),
-                     *[t[c].alias(c) for c in ["brand", "product_line", "product_class",
-                                               "product_size"]],
-                     lp.alias("list_price"), sc.alias("standard_cost"),
-                     errors.alias("cast_errors"))
+    return parsed.select(*LINE_KEY, *more, pid.alias("product_id"),
+                         *[t[c].alias(c) for c in ["brand", "product_line", "product_class",
+                                                   "product_size"]],
+                         lp.alias("list_price"), sc.alias("standard_cost"),
+                         errors.alias("cast_errors"))
 
 
 def loaded_frame(typed: DataFrame) -> DataFrame:
@@ -221,6 +226,45 @@ def feed_delivery_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         (first_receipt < F.col("received_at")).alias("redelivery"))
 
 
+def catalog_lines_by_status_per_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Data lines received each day: loaded, quarantined, and loaded ones that break a rule."""
+    lines = tables.feed_lines(spark, sf_dir)
+    day, ok = utc_date(F.col("received_at")).alias("day"), F.col("status") == "ok"
+    checked = typed_lines(parsed_frame(lines), "status")
+    counts = checked.withColumn("violations", violations(catalog_rules(checked))).groupBy(day).agg(
+        F.count_if(ok).alias("loaded_lines"), F.count_if(~ok).alias("quarantined_lines"),
+        F.count_if(ok & (F.col("violations") != "")).alias("rule_failing_lines"))
+    # A day on which only headers arrived has a row of zeros.
+    return lookup_join(lines.select(day).distinct(), counts, ["day"]).na.fill(0)
+
+
+def sync_catalog_with_files(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the catalog with the prices and costs of the newest files, and what they change.
+
+    An entry is a product id with one description.  Entries that no file prices are kept, and
+    entries that only the files hold are added.
+    """
+    root = out_dir or output_dir(spark, sf_dir, "synced_catalog")
+    aliases = tables.brand_aliases(spark, sf_dir)
+    highest = [F.col("list_price").desc_nulls_last(), F.col("standard_cost").asc_nulls_last()]
+    prices = F.struct("list_price", "standard_cost")
+    catalog = clean_frame(tables.products(spark, sf_dir), aliases).where("product_id != 0")
+    old = first_per_key(catalog, PRODUCT_KEY, highest).select(*PRODUCT_KEY, prices.alias("old"))
+    listed = clean_descriptions(history_input(load_feed(spark, sf_dir)), aliases)
+    newest = [F.col("catalog_date").desc_nulls_last(), F.col("received_at").desc()]
+    new = first_per_key(listed, PRODUCT_KEY, newest + highest).select(*PRODUCT_KEY, prices.alias("new"))
+    entries = old.unionByName(new, allowMissingColumns=True).groupBy(*PRODUCT_KEY).agg(
+        F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+    action = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "kept")
+              .when(F.col("old").eqNullSafe(F.col("new")), "unchanged").otherwise("changed"))
+    now = F.coalesce("new", "old")
+    synced = entries.select(*PRODUCT_KEY, action.alias("action"), now["list_price"].alias("list_price"),
+                            now["standard_cost"].alias("standard_cost"), F.col("old.list_price").alias("old_price"),
+                            F.col("old.standard_cost").alias("old_cost"))
+    sinks.replace_table(synced, root)
+    return spark.read.schema(synced.schema).parquet(root)
+
+
 def merge_into_current(spark: SparkSession, table: str, loaded: DataFrame) -> DataFrame:
     """Upsert the deliveries in ``loaded`` into the versioned table of current catalog rows.
 

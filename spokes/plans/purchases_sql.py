@@ -279,3 +279,12 @@ SELECT s.cohort_month, m.month, customers, coalesce(n, 0) AS retained_customers,
 FROM size s JOIN (SELECT DISTINCT month FROM active) m ON m.month > s.cohort_month
 LEFT JOIN again a ON a.cohort_month = s.cohort_month AND a.month = m.month
 """
+
+BRAND_SWITCHING_SQL = f"""{_FACTS},
+moves AS (SELECT customer_id, brand AS from_brand,
+                 lead(brand) OVER (PARTITION BY customer_id ORDER BY purchased_at, purchase_id) AS to_brand
+          FROM facts WHERE customer_id IS NOT NULL AND brand IS NOT NULL)
+SELECT from_brand, to_brand, count(*) AS moves, count(DISTINCT customer_id) AS customers,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_brand) AS share
+FROM moves WHERE to_brand IS NOT NULL GROUP BY from_brand, to_brand
+"""

@@ -89,6 +89,8 @@ def stream_hourly_purchase_windows(spark: SparkSession, sf_dir: str, out_dir: st
     query = (counted.writeStream.foreachBatch(count_again)
              .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     run_until_caught_up(query)
+    if not sinks.exists(spark, f"{root}/windows"):  # no record in time so far
+        return spark.createDataFrame([], WINDOW_SCHEMA)
     return spark.read.schema(WINDOW_SCHEMA).parquet(f"{root}/windows").select(*WINDOW_SCHEMA.fieldNames())
 
 

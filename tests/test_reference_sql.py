@@ -66,6 +66,7 @@ PAIRS = {
                                purchases_sql.CUSTOMER_PURCHASE_GAPS_SQL),
     "co_purchased_product_pairs": (analytics.co_purchased_product_pairs,
                                    purchases_sql.CO_PURCHASED_PRODUCT_PAIRS_SQL),
+    "brand_switching": (customers.brand_switching, purchases_sql.BRAND_SWITCHING_SQL),
     "customer_cohort_retention": (customers.customer_cohort_retention,
                                   purchases_sql.CUSTOMER_COHORT_RETENTION_SQL),
     "monthly_revenue_restatement": (restatement.monthly_revenue_restatement,

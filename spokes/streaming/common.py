@@ -8,8 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 def read_table_stream(spark: SparkSession, folder: str, table: str | None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder``; with ``table``, only ``{table}.parquet``."""
-    pattern = f"{table}.parquet" if table else "*.parquet"
+    """Stream the Parquet files of ``folder``; with ``table``, only those of ``{table}.parquet``.
+
+    A table is one file or a folder of files.  Spark streams from folders only, so a single
+    file is picked out of the folder that holds it.
+    """
+    pattern = "*.parquet"
+    if table:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}.parquet")
+        if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+            folder = path.toString()
+        else:
+            pattern = f"{table}.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:

@@ -1,5 +1,6 @@
 """Streaming jobs fed out of order in several batches end where the batch jobs end."""
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -12,6 +13,8 @@ from spokes.plans import feeds, purchases
 from spokes.streaming import catalog as catalog_stream
 from spokes.streaming import purchases as purchase_stream
 
+NOON = dt.datetime(2025, 3, 1, 12, 0)
+
 
 @pytest.fixture(scope="module")
 def shuffled(spark, tiny):
@@ -74,3 +77,13 @@ def test_hourly_windows_in_any_order_and_after_a_restart(spark, tiny, shuffled,
         F.sum(F.when(approved, F.col("quantity") * F.col("unit_price"))).cast("decimal(38,2)")
         .alias("approved_amount"))
     assert sorted(got.drop("window_end").collect()) == sorted(expected.collect())
+
+
+def test_catalog_stream_reads_a_folder_of_files(spark, scratch):
+    # Invented delivery: a header, a good line and one with too few fields.
+    lines = [",".join(feeds.HEADER), "7,Norco,Road,low,small,10.50,5.25", "8,Norco"]
+    spark.createDataFrame([(i, "a.csv", i, line, NOON) for i, line in enumerate(lines, 1)],
+                          "line_id long, feed_file string, line_no int, line string, received_at timestamp"
+                          ).repartition(3, "line_id").write.parquet(f"{scratch}/feed_lines.parquet")
+    got = catalog_stream.stream_catalog_files(spark, scratch, out_dir=f"{scratch}/out")
+    assert [(r.line_no, r.product_id) for r in got.collect()] == [(2, 7)]

@@ -87,3 +87,18 @@ def test_catalog_stream_reads_a_folder_of_files(spark, scratch):
                           ).repartition(3, "line_id").write.parquet(f"{scratch}/feed_lines.parquet")
     got = catalog_stream.stream_catalog_files(spark, scratch, out_dir=f"{scratch}/out")
     assert [(r.line_no, r.product_id) for r in got.collect()] == [(2, 7)]
+
+
+def purchases_in_a_folder(spark, root):
+    """Invented records in several files: purchase 1 with a correction an hour later, purchase 2 three days late."""
+    rows = [(1, NOON, "Approved"), (1, NOON + dt.timedelta(hours=1), "Cancelled"), (2, NOON + dt.timedelta(days=3), "Approved")]
+    spark.createDataFrame([(i, 5, 9, NOON, received, True, status, 2, None, None) for i, received, status in rows],
+                          "purchase_id long, product_id long, customer_id long, purchased_at timestamp, received_at timestamp, "
+                          "online_order boolean, order_status string, quantity int, unit_price decimal(10,2), note string"
+                          ).repartition(3).write.parquet(f"{root}/purchases.parquet")
+
+
+def test_hourly_windows_read_a_folder_of_files(spark, scratch):
+    purchases_in_a_folder(spark, scratch)
+    got = purchase_stream.stream_hourly_purchase_windows(spark, scratch, out_dir=f"{scratch}/out")
+    assert [(r.window_start, r.records, r.purchases) for r in got.collect()] == [(NOON, 2, 1)]

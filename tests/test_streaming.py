@@ -102,3 +102,9 @@ def test_hourly_windows_read_a_folder_of_files(spark, scratch):
     purchases_in_a_folder(spark, scratch)
     got = purchase_stream.stream_hourly_purchase_windows(spark, scratch, out_dir=f"{scratch}/out")
     assert [(r.window_start, r.records, r.purchases) for r in got.collect()] == [(NOON, 2, 1)]
+
+
+def test_late_alerts_read_a_folder_of_files(spark, scratch):
+    purchases_in_a_folder(spark, scratch)
+    got = purchase_stream.stream_late_record_alerts(spark, scratch, out_dir=f"{scratch}/out")
+    assert [(r.purchase_id, r.delay_hours) for r in got.collect()] == [(2, 72.0)]

@@ -108,3 +108,9 @@ def test_late_alerts_read_a_folder_of_files(spark, scratch):
     purchases_in_a_folder(spark, scratch)
     got = purchase_stream.stream_late_record_alerts(spark, scratch, out_dir=f"{scratch}/out")
     assert [(r.purchase_id, r.delay_hours) for r in got.collect()] == [(2, 72.0)]
+
+
+def test_upserts_read_a_folder_of_files(spark, scratch):
+    purchases_in_a_folder(spark, scratch)
+    got = purchase_stream.stream_purchase_upserts(spark, scratch, out_dir=f"{scratch}/out")
+    assert sorted((r.purchase_id, r.order_status) for r in got.collect()) == [(1, "Cancelled"), (2, "Approved")]

@@ -10,6 +10,8 @@ exact inner products.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,8 +21,8 @@ from spokes.operators.lineage import materialize
 from spokes.session import ship_package
 from spokes.sources.tables import read_table
 
-#: Rows in a block of the index, queries that a task compares with it, low bits that slices leave out.
-BLOCK_ROWS, BLOCK_QUERIES, DROPPED_BITS = 1 << 16, 256, 2
+#: Rows in a block of the index, queries whose results a task sends on together, low bits that slices leave out.
+BLOCK_ROWS, BLOCK_QUERIES, DROPPED_BITS = 1 << 15, 256, 2
 
 
 def slices(values: np.ndarray, dropped: int = DROPPED_BITS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,17 +111,9 @@ def whole_components(vector: Column, scale: int = 256) -> Column:
     return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _blocks(rows: DataFrame, size: int, number: str) -> DataFrame:
-    """(number, ids, values): rows of (id, vector) packed into blocks of about ``size``, numbered from 0."""
-    count = max(1, -(-rows.count() // size))
-    dealt = rows.withColumn(number, F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
-
-    def pack(table: pa.Table) -> pa.Table:
-        vectors = table["vector"].combine_chunks()
-        return pa.table({number: table[number][:1], "ids": [table["id"].to_numpy().tobytes()],
-                         "values": [vectors.flatten().to_numpy().tobytes()]})
-
-    return materialize(dealt.groupBy(number).applyInArrow(pack, f"{number} int, ids binary, values binary"))
+def narrowest_type(low: int, high: int) -> str:
+    """The smallest whole-number type that holds ``low`` to ``high``."""
+    return next(kind for kind, bits in (("smallint", 15), ("int", 31), ("bigint", 63)) if -1 << bits <= low and high < 1 << bits)
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -128,28 +122,45 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers; NULL vectors take no
     part, shorter vectors count as ended by zeros.  A row is not compared with a query of its own
     id.  Equal scores rank by the smaller id, and a query with fewer other rows gets all of them.
-    Repeated rows are compared once.  Every query meets every block, as exact search must.
+    Repeated rows are compared once.  Every query meets every block, as exact search must: a task
+    holds one block, and the queries pass by it, so memory doesn't grow with either table.
     """
     ship_package(vectors.sparkSession)
     known = lambda t: t.where("vec_id IS NOT NULL AND vector IS NOT NULL").select(F.col("vec_id").alias("id"), "vector")
     rows, asked = known(vectors).dropDuplicates(["id"]), known(queries).dropDuplicates(["id"])
-    longest = rows.union(asked).agg(F.max(F.size("vector"))).first()[0] or 1
-    padded = lambda t: t.select("id", F.slice(F.concat("vector", F.array_repeat(F.lit(0).cast("long"), longest)), 1, longest)
-                                .alias("vector"))
-    index = _blocks(padded(rows), BLOCK_ROWS, "block")
-    asked = _blocks(padded(asked), BLOCK_QUERIES, "part")
-    each = asked.select("part", F.col("ids").alias("query_ids"), F.col("values").alias("query_values"),
-                        F.explode(F.sequence(F.lit(0), F.lit(max(1, -(-rows.count() // BLOCK_ROWS)) - 1))).alias("block"))
-
-    def search(table: pa.Table) -> pa.Table:
-        ids, values, query_ids, query_values = (
-            np.frombuffer(table[c][0].as_py(), np.int64) for c in ("ids", "values", "query_ids", "query_values"))
-        block = Block(ids, values.reshape(len(ids), -1))
-        found = [(q, *block.best(v, q, k)) for q, v in zip(query_ids, query_values.reshape(len(query_ids), -1))]
-        return pa.table({"query_id": np.repeat(query_ids, [len(f[1]) for f in found]),
-                         "vec_id": np.concatenate([f[1] for f in found]), "score": np.concatenate([f[2] for f in found])})
-
-    best = each.join(index, "block").groupBy("block", "part").applyInArrow(search, "query_id long, vec_id long, score long")
+    longest, low, high = rows.union(asked).agg(
+        F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))).first()
+    longest, kind = longest or 1, narrowest_type(low or 0, high or 0)
+    padded = F.slice(F.concat("vector", F.array_repeat(F.lit(0).cast("long"), longest)), 1, longest).cast(f"array<{kind}>")
+    blocks = max(1, -(-rows.count() // BLOCK_ROWS))
+    index = rows.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"), "id",
+                        padded.alias("vector"))
+    calls = asked.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"), "id",
+                         padded.alias("vector"))
+    # A task gets the rows of its block first, then the queries one after another.
+    dealt = index.union(calls).repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "asks")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, block = None, [], None
+        for batch in batches:
+            of, asks, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            values = batch.column(3).flatten().to_numpy().reshape(-1, longest)
+            for this in np.unique(of):
+                if this != number:
+                    number, held, block = this, [], None
+                own, asked_here = (of == this) & ~asks, np.flatnonzero((of == this) & asks)
+                if own.any():
+                    held.append((ids[own], values[own].astype(np.int64)))
+                if len(asked_here) and held:
+                    block, held = Block(*map(np.concatenate, zip(*held))), []
+                for start in range(0, len(asked_here) if block else 0, BLOCK_QUERIES):
+                    some = asked_here[start:start + BLOCK_QUERIES]
+                    found = [block.best(values[i].astype(np.int64), ids[i], k) for i in some]
+                    yield pa.record_batch({"query_id": np.repeat(ids[some], [len(f[0]) for f in found]),
+                                           "vec_id": np.concatenate([f[0] for f in found]),
+                                           "score": np.concatenate([f[1] for f in found])})
+
+    best = dealt.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -43,3 +43,18 @@ def test_odd_rows(spark):
     got = sorted(map(tuple, b.top_products(df, df.where("vec_id = 1")).collect()))
     assert got == [(1, 1, 2, 3), (1, 2, 4, 0)]
     assert b.top_products(df.limit(0), df).count() == 0 and b.top_products(df, df.limit(0)).count() == 0
+
+
+def test_queries_pass_by_blocks_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(b, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(b, "BLOCK_QUERIES", 2)
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.integers(-9, 40_000, 3).tolist()) for i in range(150)]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = b.top_products(df, df.where("vec_id % 10 = 0"))
+        assert sorted(map(tuple, found.collect())) == brute(rows, [r for r in rows if r[0] % 10 == 0], 5)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert "Join" not in found._jdf.queryExecution().toString()  # a join would copy a block for each part of the queries

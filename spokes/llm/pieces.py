@@ -108,6 +108,7 @@ class PieceEncoder:
 
     def learn(self, words: set[str]) -> int:
         """Encode new words and check them against the library; returns how many it has otherwise."""
+        self.words.make_room(words)
         new, off = sorted(word for word in words if word not in self.words), 0
         for start in range(0, len(new), 20_000):
             some = new[start:start + 20_000]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 #: Characters of text whose words are encoded together, and the bytes that a word takes beyond its characters and ids.
 PART, ENTRY = 4 << 20, 200
@@ -20,6 +20,12 @@ class Encoded(dict):
         self.add(word, made)
         return made
 
+    def make_room(self, words: Iterable[str]) -> None:
+        """Start anew now if ``words`` may not fit, so that they are not lost while they are being added."""
+        if self.size + sum(5 * len(word) + ENTRY for word in words if word not in self) > self.most:
+            self.clear()
+            self.size = 0
+
     def add(self, word: str, ids: bytes) -> None:
         self.size += len(word) + len(ids) + ENTRY
         if self.size > self.most:

@@ -38,6 +38,18 @@ def test_word_store_is_bounded():
     assert [t for part in words.in_parts(["x" * words.PART, None, "a" * words.PART, "b"]) for t in part][1::2] == [None, "b"]
 
 
+def test_learned_words_are_not_encoded_again(monkeypatch):
+    encoder = pieces.PieceEncoder(open(FILE, "rb").read())
+    encoder.words.most = 100_000
+    for part in range(5):  # each part fits the store, two do not
+        text = " ".join(f"w{part}x{i}" for i in range(300))
+        encoder.learn(set(pieces.words_of(text)))
+        with monkeypatch.context() as patch:
+            patch.setattr(encoder.words, "encode", lambda word: pytest.fail(f"{word} was lost"))
+            encoder.encode(text)
+        assert encoder.words.size <= encoder.words.most
+
+
 def test_table(spark, odd):
     library = SentencePieceProcessor(model_file=FILE)
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}

@@ -3,18 +3,22 @@
 A text is encoded by joining adjacent symbols, best score first.  The pairs that the
 vocabulary knows wait on an agenda ordered by score, then by place; a joined pair puts its
 new neighbours on the agenda.  No piece of such a vocabulary has a space after another
-character, so each word is encoded by itself, once per worker.  Every new word of an Arrow
-batch is checked against the sentencepiece library, whose ids stand if they differ.
+character, so each word is encoded by itself, once per worker.  The new words of an Arrow
+batch are joined side by side, each step joining the best pair of every word, and checked
+against the sentencepiece library, whose ids stand if they differ.
 """
 
 from __future__ import annotations
 
+import bisect
 import functools
 import heapq
+import operator
 import os
 import re
 import struct
 from collections.abc import Iterable
+from itertools import chain, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +33,38 @@ SPACE = "▁"  # stands for a space in pieces, and reads as one in texts
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Most characters of a short word, and the rank of a pair that makes no piece.
 SHORT, NEVER = 64, float("inf")
+#: Symbols as numbers: characters are their code points, longer pieces follow, and the last number stands for none.
+LONGER, BITS = 0x110000, 21
+NONE = (1 << BITS) - 1
+#: Words that are joined side by side.
+TOGETHER = 2_000
+
+
+class Pairs:
+    """The pairs of symbols that make a piece, as sorted numbers, with the piece's symbol and the order of its score.
+
+    The last entry stands for all other pairs.  ``ids`` has a symbol's id, or -1 if it takes several.
+    """
+
+    def __init__(self, pieces: dict[str, int], rank: dict[str, float], of_bytes: list[int]):
+        symbols = {p: ord(p) if len(p) == 1 else LONGER + i for i, p in enumerate(pieces)}
+        order = {r: i for i, r in enumerate(sorted(set(rank.values())))}
+
+        def symbol(part: str) -> int | None:
+            return ord(part) if len(part) == 1 else symbols.get(part)
+
+        found = sorted((left << BITS | right, symbols[p], order[rank[p]]) for p in pieces for i in range(1, len(p))
+                       if (left := symbol(p[:i])) is not None and (right := symbol(p[i:])) is not None)
+        self.keys, self.made, self.order = np.array([*found, (NONE << BITS | NONE, NONE, len(order))], np.int64).T.copy()
+        self.never = len(order)
+        self.ids = np.full(NONE + 1, -1, "<i4")
+        self.ids[:128] = of_bytes[:128]
+        self.ids[list(symbols.values())] = list(pieces.values())
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = left << BITS | right
+        at = np.searchsorted(self.keys, key)
+        return np.where(self.keys[at] == key, at, len(self.keys) - 1)
 
 
 class PieceEncoder:
@@ -43,8 +79,10 @@ class PieceEncoder:
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces) or not all(map(library.is_byte, self.bytes)) \
                 or len(library.encode(" a  b ", out_type=str)) < 3 or library.decode(library.encode(" a  b ")) != " a  b ":
             raise ValueError("the vocabulary must keep spaces, end words at them and fall back to bytes")
+        self.pairs = Pairs(self.pieces, self.rank, self.bytes)
         self.words = Encoded(self.encode_word)
         self.lead = len(library.encode("."))
+        self.ends = [self.serialized([i]) for i in (library.bos_id(), library.eos_id())]
 
     def encode_word(self, word: str) -> bytes:
         """Ids of a word that begins with a space; a long one is cut where no piece has both neighbours."""
@@ -82,6 +120,37 @@ class PieceEncoder:
                 agenda[i] = rank(parts[i] + parts[i + 1], NEVER)
         return self.ids_of(parts)
 
+    def join_side_by_side(self, words: list[str]) -> list[bytes]:
+        """Serialized ids of short words.  A word is a row of symbols that ends with none; a step joins each row's best pair."""
+        pairs, size = self.pairs, np.fromiter(map(len, words), np.int64, len(words))
+        rows = np.full((len(words), int(size.max()) + 1), NONE, np.int64)
+        rows[np.arange(rows.shape[1]) < size[:, None]] = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        parts = rows.reshape(-1)
+        after, before = np.arange(1, len(parts) + 1), np.arange(-1, len(parts) - 1)
+        pair = np.append(pairs.find(parts[:-1], parts[1:]), len(pairs.keys) - 1)
+        order = pairs.order[pair].astype(np.int32)
+        agenda, starts = order.reshape(rows.shape), np.arange(len(words)) * rows.shape[1]
+        while True:
+            left = starts + agenda.argmin(1)
+            going = order[left] < pairs.never
+            if not going.any():
+                break
+            left = left[going]
+            right, previous = after[left], before[left]
+            following = after[right]
+            parts[left], parts[right], order[right] = pairs.made[pair[left]], NONE, pairs.never
+            after[left], before[following] = following, left
+            changed = np.concatenate((previous, left))
+            pair[changed] = found = pairs.find(parts[changed], parts[np.concatenate((left, following))])
+            order[changed] = pairs.order[found]
+        there = rows != NONE
+        ids, ends = pairs.ids[rows[there]], np.cumsum(there.sum(1))
+        data = ids.tobytes()
+        made = [data[start:end] for start, end in pairwise([0, *(4 * ends).tolist()])]
+        for i in set(np.searchsorted(ends, np.flatnonzero(ids < 0), "right").tolist()):
+            made[i] = self.serialized(self.join_short(words[i]))  # holds characters that take several bytes
+        return made
+
     def join(self, word: str) -> list[int]:
         """Ids of a run of any length, by an agenda sorted by score and place."""
         parts: list[str | None] = list(word)
@@ -109,25 +178,31 @@ class PieceEncoder:
     def learn(self, words: set[str]) -> int:
         """Encode new words and check them against the library; returns how many it has otherwise."""
         self.words.make_room(words)
-        new, off = sorted(word for word in words if word not in self.words), 0
-        for start in range(0, len(new), 20_000):
-            some = new[start:start + 20_000]
-            for word, found in zip(some, self.library.encode(["." + w for w in some], num_threads=1)):
-                right = self.serialized(found[self.lead:])
-                off += self.encode_word(word) != right
-                self.words.add(word, right)
+        # One call encodes many words: ids that agree over all of them agree for each, as they spell the words.
+        new, off = sorted((word for word in words if word not in self.words), key=len), 0
+        long = bisect.bisect_right(new, SHORT, key=len)
+        for start, end in pairwise([*range(0, long, TOGETHER), *range(long, len(new), TOGETHER), len(new)]):
+            some = new[start:end]
+            made = self.join_side_by_side(some) if start < long else [self.encode_word(word) for word in some]
+            if b"".join(made) != self.serialized(self.library.encode("." + "".join(some))[self.lead:]):
+                right = [self.serialized(ids[self.lead:]) for ids in self.library.encode(["." + w for w in some], num_threads=1)]
+                off += sum(map(operator.ne, made, right))
+                made = right
+            for word, ids in zip(some, made):
+                self.words.add(word, ids)
         return off
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text between the begin and end ids."""
-        ends = (np.array([i], "<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
-        body = b"".join(map(self.words.__getitem__, words_of(text))) if text else b""
-        return np.frombuffer(body.join(ends), "<u4")
+        return self.encode_words(words_of(text))
+
+    def encode_words(self, words: list[str]) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)).join(self.ends), "<u4")
 
 
-def words_of(text: str) -> list[str]:
+def words_of(text: str | None) -> list[str]:
     """The text's words, each with the spaces before it; the first one has one more."""
-    return WORD.findall(SPACE + text.replace(" ", SPACE))
+    return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
 @functools.lru_cache(1)
@@ -150,9 +225,10 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     def run(c: dict[str, list]) -> dict[str, list]:
         encoder, ids, decoded, off = piece_encoder(model), [], [], 0
         for texts in in_parts(c["text"]):
-            off += encoder.learn({word for text in texts if text for word in words_of(text)})
-            for text in texts:
-                made = encoder.encode(text)
+            words = list(map(words_of, texts))
+            off += encoder.learn(set(chain.from_iterable(words)))
+            for some in words:
+                made = encoder.encode_words(some)
                 ids.append(made.tobytes())
                 if decode:
                     decoded.append(encoder.library.decode(made.tolist()))

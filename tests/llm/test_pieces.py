@@ -31,6 +31,27 @@ def test_agenda_alone_gives_the_ids_of_the_library(encoder):
         assert encoder.join(text[:60]) == encoder.join_short(text[:60])
 
 
+def test_new_words_are_joined_side_by_side(monkeypatch):
+    encoder, rng = pieces.PieceEncoder(open(FILE, "rb").read()), random.Random(3)
+    plain = {"▁" * rng.randint(1, 3) + "".join(rng.choices("aeinrst\n.,_1", k=rng.randint(0, 60))) for _ in range(5_000)}
+    with monkeypatch.context() as patch:
+        patch.setattr(encoder, "join_short", lambda word: pytest.fail(f"{word} was joined alone"))
+        assert encoder.learn(plain) == 0
+    odd = {"▁é你\U0001f600a", "▁\U0001f600", "▁ü" * 9, "▁" + "ab" * 200, "▁" + "你" * 80, "▁\x00"}
+    assert encoder.learn(odd) == 0
+    for word in plain | odd:
+        assert encoder.words[word] == encoder.encode_word(word)
+
+
+def test_ids_of_the_library_stand(monkeypatch):
+    encoder = pieces.PieceEncoder(open(FILE, "rb").read())
+    right = encoder.encode_word("▁wrong")
+    whole = encoder.join_side_by_side
+    monkeypatch.setattr(encoder, "join_side_by_side", lambda words: [b"" if w == "▁wrong" else ids for w, ids in zip(words, whole(words))])
+    assert encoder.learn({"▁wrong", "▁right", "▁a"}) == 1
+    assert encoder.words["▁wrong"] == right
+
+
 def test_word_store_is_bounded():
     store = words.Encoded(str.encode, most=5_000)
     for i in range(1_000):

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from spokes.llm.arrow import map_columns
-from spokes.llm.words import Encoded, in_parts
+from spokes.llm.words import PART, Encoded, in_parts
 from spokes.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces, and reads as one in texts
@@ -216,7 +216,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
 
     ``token_ids`` is binary, little-endian unsigned 32-bit integers with begin and end ids.
     ``decoded`` is the text that the library makes of them.  ``words_corrected`` counts the
-    words, over the row's Arrow batch, for which the library had other ids than the agenda.
+    words, over the rows encoded together, for which the library had other ids than the agenda.
     NULL is encoded like an empty text.
     """
     with open(model_file, "rb") as file:
@@ -236,7 +236,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
 
     kind = docs.schema[id_col].dataType.simpleString()
     return map_columns(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), run,
-                       f"`{id_col}` {kind}, token_ids binary, words_corrected long" + ", decoded string" * decode)
+                       f"`{id_col}` {kind}, token_ids binary, words_corrected long" + ", decoded string" * decode, most=PART)
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

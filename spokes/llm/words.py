@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 #: Characters of text whose words are encoded together, and the bytes that a word takes beyond its characters and ids.
-PART, ENTRY = 4 << 20, 200
+PART, ENTRY = 1 << 20, 200
 
 
 class Encoded(dict):

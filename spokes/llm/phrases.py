@@ -7,13 +7,18 @@ further by its second word, and so on.  Each group of such prefixes builds its s
 its own, and a phrase's count is the total of the leaves below its node.
 
 Most suffixes hold no phrase that is frequent enough.  A first pass adds up how often runs
-of each length occur, in tables of fixed size in which some share a place.  A place below
-the least count rules out all that fall on it, so suffixes end there.
+of each length occur, in tables in which some share a place.  A place below the least count
+rules out all that fall on it, so suffixes end there.  The tables grow with the text, as
+fuller ones rule out less.
+
+Every task sends a table, and each frequent suffix that it meets.  So there are only as many
+tasks as cores: with one per piece of a file, both would grow with the square of the text.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -31,8 +36,8 @@ from spokes.sources.tables import read_table
 #: Words, and the characters that end a piece of text.
 TOKEN = re.compile(rb"[^\t .,;:!?\n-\r]+|[.,;:!?\n-\r]")
 ENDS = frozenset(b".,;:!?\n\x0b\x0c\r")
-#: Places in the table of each length, and places sent in one row.
-PLACES, ROW = 1 << 23, 1 << 18
+#: Most places in the table of each length (for up to five lengths), places sent in one row, and bytes of text for a place.
+PLACES, ROW, SHARE = 1 << 25, 1 << 18, 24
 #: Suffixes that a task adds up before it sends them on.
 MOST_SUFFIXES = 300_000
 #: Bytes of text that are taken apart together.
@@ -72,30 +77,37 @@ class Tokens:
         self.word = np.fromiter((token[0] not in ENDS for token in index), bool, len(index))[order]
         self.hash = hashes[order]
 
-    def runs(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def runs(self, longest: int, places: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For 1 to ``longest`` words: hash and table place of the run from each token, and whether all are words of a piece."""
         path, whole = _mixed(self.hash), self.word
         for words in range(1, longest + 1):
             if words > 1:
                 path, whole = _mixed(path[:-1] + self.hash[words - 1:]), whole[:-1] & self.word[words - 1:]
-            yield path, (path % np.uint64(PLACES)).astype(np.int32) + (words - 1) * PLACES, whole
+            yield path, (path % np.uint64(places)).astype(np.int32) + (words - 1) * places, whole
+
+
+def table_places(size: int, longest: int) -> int:
+    """Places in the table of each length for ``size`` bytes of text, in whole rows."""
+    return ROW * max(1, min(size // SHARE, PLACES, 5 * PLACES // longest) // ROW)
 
 
-def possible_places(texts: DataFrame, longest: int, least: int) -> np.ndarray:
-    """For each place, whether the runs that fall on it occur ``least`` times together.
+def possible_places(texts: DataFrame, longest: int, least: int) -> tuple[int, dict[int, bytes]]:
+    """The number of places in all tables, and for each place whether the runs that fall on it occur ``least`` times together.
 
     A task sends its tables of counts, which stop at ``least``, so it fits one byte a place (a
-    greater ``least`` stops at 255 and rules out less).  The driver gets one bit a place.
+    greater ``least`` stops at 255 and rules out less).  The driver gets packed bits, by the
+    first place of each row.
     """
     top = min(least, 255)
+    places = table_places(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, longest)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(longest * PLACES, np.uint8)
+        total = np.zeros(longest * places, np.uint8)
         for batch in batches:
             for lang, text in _parts(batch):
-                for _, place, whole in Tokens(lang, text).runs(longest):
-                    places, n = np.unique(place[whole], return_counts=True)
-                    total[places] = np.minimum(total[places] + n, top)
+                for _, place, whole in Tokens(lang, text).runs(longest, places):
+                    found, n = np.unique(place[whole], return_counts=True)
+                    total[found] = np.minimum(total[found] + n, top)
         for start in range(0, len(total), ROW):
             yield pa.record_batch({"start": [start], "counts": [total[start:start + ROW].tobytes()]})
 
@@ -106,13 +118,11 @@ def possible_places(texts: DataFrame, longest: int, least: int) -> np.ndarray:
                 so_far = totals.get(start, np.zeros(ROW, np.uint16))
                 totals[start] = np.minimum(so_far + np.frombuffer(counts, np.uint8), top)
         for start, counts in totals.items():
-            yield pa.record_batch({"start": [start], "possible": [np.packbits(counts >= top).tobytes()]})
+            yield pa.record_batch({"start": [start], "possible": [zlib.compress(np.packbits(counts >= top).tobytes(), 1)]})
 
     tables = texts.mapInArrow(count, "start long, counts binary").repartition("start")
-    possible = np.zeros(longest * PLACES, bool)
-    for row in tables.mapInArrow(add, "start long, possible binary").collect():  # a megabyte per length
-        possible[row.start:row.start + ROW] = np.unpackbits(np.frombuffer(row.possible, np.uint8))
-    return possible
+    rows = tables.mapInArrow(add, "start long, possible binary").collect()  # four megabytes per length at most
+    return longest * places, {row.start: bytes(row.possible) for row in rows}
 
 
 def text_suffixes(lang: str, text: bytes, possible: np.ndarray, longest: int) -> tuple[list[bytes], list[int]]:
@@ -120,11 +130,11 @@ def text_suffixes(lang: str, text: bytes, possible: np.ndarray, longest: int) ->
 
     The suffix "" stands for every word, so its count is the number of words.
     """
-    tokens = Tokens(lang, text)
+    tokens, places = Tokens(lang, text), len(possible) // longest
     if not len(tokens.texts):
         return [], []
     length, path, going = np.zeros(len(tokens.texts), np.int64), np.zeros(len(tokens.texts), np.uint64), True
-    for words, (run, place, whole) in enumerate(tokens.runs(longest), 1):
+    for words, (run, place, whole) in enumerate(tokens.runs(longest, places), 1):
         going = whole & possible[place] & (going if words == 1 else going[:len(run)])
         length[:len(run)][going], path[:len(run)][going] = words, run[going]
     at = np.flatnonzero(length)
@@ -133,6 +143,35 @@ def text_suffixes(lang: str, text: bytes, possible: np.ndarray, longest: int) ->
     return [b"", *suffixes], [int(tokens.word.sum()), *n.tolist()]
 
 
+def frequent_suffixes(texts: DataFrame, longest: int, least: int) -> DataFrame:
+    """(lang, suffix, n): the suffixes of all texts as each task adds them up, so one may come from several tasks."""
+    ship_package(texts.sparkSession)
+    texts = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    size, possible = possible_places(texts, longest, least)
+
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, counts = np.zeros(size, bool), Counter()
+        for start, bits in possible.items():
+            table[start:start + ROW] = np.unpackbits(np.frombuffer(zlib.decompress(bits), np.uint8))
+
+        def sent() -> pa.RecordBatch:
+            lang, suffix = zip(*counts)
+            return pa.record_batch([pa.array(lang, pa.string()), pa.array(suffix, pa.binary()).cast(pa.string()),
+                                    pa.array(counts.values(), pa.int64())], ["lang", "suffix", "n"])
+
+        for batch in batches:
+            for lang, text in _parts(batch):
+                for suffix, n in zip(*text_suffixes(lang, text, table, longest)):
+                    counts[lang, suffix] += n
+                if len(counts) > MOST_SUFFIXES:
+                    yield sent()
+                    counts.clear()
+        if counts:
+            yield sent()
+
+    return texts.mapInArrow(suffixes, "lang string, suffix string, n long")
+
+
 def parted_by_prefix(suffixes: DataFrame, longest: int, budget: int) -> DataFrame:
     """Add ``prefix``, the first words that place a suffix, and their number ``depth``.
 
@@ -176,30 +215,8 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, budget: int = 200_0
 
     The phrase "" has the number of all words.
     """
-    ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    possible = np.packbits(possible_places(texts, longest, least)).tobytes()
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, counts = np.unpackbits(np.frombuffer(possible, np.uint8)).astype(bool), Counter()
-
-        def sent() -> pa.RecordBatch:
-            lang, suffix = zip(*counts)
-            return pa.record_batch([pa.array(lang, pa.string()), pa.array(suffix, pa.binary()).cast(pa.string()),
-                                    pa.array(counts.values(), pa.int64())], ["lang", "suffix", "n"])
-
-        for batch in batches:
-            for lang, text in _parts(batch):
-                for suffix, n in zip(*text_suffixes(lang, text, table, longest)):
-                    counts[lang, suffix] += n
-                if len(counts) > MOST_SUFFIXES:
-                    yield sent()
-                    counts.clear()
-        if counts:
-            yield sent()
-
-    found = materialize(texts.mapInArrow(suffixes, "lang string, suffix string, n long")
-                        .groupBy("lang", "suffix").agg(F.sum("n").alias("n")))
+    found = materialize(frequent_suffixes(texts, longest, least).groupBy("lang", "suffix").agg(F.sum("n").alias("n")))
     groups = found.count() // budget + 1
     parted = parted_by_prefix(found, longest, budget).withColumn("group", F.pmod(F.xxhash64("lang", "prefix"), F.lit(groups)))
     nodes = parted.groupBy("group").applyInArrow(lambda table: subtree_counts(table, least), "lang string, phrase string, n long")

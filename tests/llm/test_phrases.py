@@ -65,3 +65,16 @@ def test_suffixes_end_where_nothing_frequent_follows():
 
     assert found(b"b a b, a b", everything) == {b"": 5, b"b a": 1, b"a b": 2, b"b": 2}
     assert found(b"b a b, a b", ~everything) == {b"": 5} and found(b"", everything) == {}
+
+
+def test_suffixes_sent_do_not_grow_with_the_number_of_file_parts(spark):
+    texts = spark.createDataFrame([("en", "one two three")] * 400, "lang string, text string").repartition(40)
+    sent = phrases.frequent_suffixes(texts, longest=2, least=100).collect()
+    assert len(sent) <= 4 * spark.sparkContext.defaultParallelism  # all words, and a suffix from each word
+    assert sum(row.n for row in sent if row.suffix == "one two") == 400
+
+
+def test_tables_grow_with_the_text_up_to_a_limit():
+    small, large, most = (phrases.table_places(size, 5) for size in (10 ** 8, 5 * 10 ** 8, 10 ** 12))
+    assert 4 * small < large < 6 * small and most == phrases.PLACES
+    assert phrases.table_places(0, 5) == phrases.ROW and 100 * phrases.table_places(10 ** 12, 100) <= 5 * phrases.PLACES
